@@ -28,3 +28,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     df = materialize(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+class RoundStore:
+    """Per-round tables of an iterative job, written under one fresh folder
+    of the checkpoint root and read back, so each round starts from a plain
+    table scan whatever the previous rounds did."""
+
+    def __init__(self, spark, purpose: str):
+        from socialtext.session import run_folder
+        self.spark = spark
+        self.folder = run_folder(spark, purpose)
+        self.count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/round-{self.count:05d}"
+        self.count += 1
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)

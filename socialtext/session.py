@@ -77,3 +77,28 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the executors' Python workers once per session.
+
+    Operators that run pandas functions on executors import the package
+    there; when it is not installed on the workers, a zip of it is added to
+    the session like ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import importlib.util
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    spec_ok = importlib.util.find_spec("socialtext") is not None
+    if spec_ok:
+        target = tempfile.mkdtemp(prefix="socialtext-pkg-")
+        archive = shutil.make_archive(os.path.join(target, "socialtext"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="socialtext")
+        sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
