@@ -19,7 +19,7 @@ LIST = re.compile(r"\[(?:(?:" + ITEM.pattern + r")(?:, (?:" + ITEM.pattern + r")
 
 
 def parse_line(value):
-    """Reference parser: the rest after the first ';' must be a list literal
+    """Independent parser: the rest after the first ';' must be a list literal
     of quoted items; Python itself decodes the items."""
     if value.strip(WS) == "":
         return "blank"
@@ -32,7 +32,7 @@ def parse_line(value):
     return tag.strip(WS), list(ast.literal_eval(rest))
 
 
-def test_post_lines_match_reference_parser(spark, data_dir):
+def test_post_lines_match_independent_parser(spark, data_dir):
     for folder in ("sf0.01", "odd"):
         lines = read_table(spark, os.path.join(data_dir, folder), "post_lines")
         raw = {(r.file_name, r.line_no): r.value for r in lines.collect()}
