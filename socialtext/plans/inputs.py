@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialtext.operators.corpus import clean_comment_bodies, kept_top_comments
+from socialtext.operators.corpus import clean_comment_bodies, top_comments
+from socialtext.operators.sizing import broadcast_if_small
 from socialtext.operators.tfidf import CommunityCorpus
 from socialtext.operators.versions import latest_versions
 from socialtext.sources.post_lines import read_post_lines
@@ -21,14 +22,26 @@ class TextInputs:
     stop: list[str]         # stop words
     posts: DataFrame        # parsed post lines
     cleaned: DataFrame      # cleaned, tokenised current comments
+    raw_comments: DataFrame  # every crawl of every comment
 
     def corpus(self, top_n: int = 25, term_fn=None) -> CommunityCorpus:
         """Per-community TF-IDF inputs: all posts plus each community's kept
-        top comments."""
-        kept = kept_top_comments(self.current, self.cleaned, top_n).select(
-            "community", F.col("comment_id").alias("doc_ref"), "tokens")
+        top comments.
+
+        The ranking needs only ids, communities, scores and crawl times, so
+        it runs on that narrow projection; bodies are fetched and cleaned
+        only for the selected comments (at most ``top_n`` per community).
+        """
+        narrow = latest_versions(self.raw_comments.select("id", "subreddit_name", "score",
+                                                          "crawled_at"))
+        top = broadcast_if_small(top_comments(narrow, top_n).select(
+            "community", F.col("comment_id").alias("id")))
+        bodies = latest_versions(self.raw_comments.join(top.select("id"), "id", "left_semi"))
+        kept = (clean_comment_bodies(bodies, self.stop)
+                .join(top.withColumnRenamed("id", "comment_id"), ["comment_id", "community"])
+                .select("community", F.col("comment_id").alias("doc_ref"), "tokens"))
         post_docs = self.posts.select(F.col("post_id").alias("doc_ref"), "platform", "tokens")
-        communities = self.current.select(F.col("subreddit_name").alias("community"))
+        communities = narrow.select(F.col("subreddit_name").alias("community"))
         return CommunityCorpus.build(post_docs, kept, communities, term_fn=term_fn)
 
 
@@ -41,8 +54,9 @@ def load_stop_words(spark: SparkSession, root: str) -> list[str]:
 
 
 def load_text_inputs(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> TextInputs:
-    current = current_comments(spark, root)
+    raw = read_table(spark, root, "comments")
+    current = latest_versions(raw)
     stop = load_stop_words(spark, root)
     posts = read_post_lines(read_table(spark, root, "post_lines"), stop)
     cleaned = clean_comment_bodies(current, stop, keep=keep)
-    return TextInputs(current, stop, posts, cleaned)
+    return TextInputs(current, stop, posts, cleaned, raw)
