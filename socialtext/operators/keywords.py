@@ -71,3 +71,19 @@ def top_matches(pairs: DataFrame, k: int = 5) -> DataFrame:
     """Each post's ``k`` most similar comments per community, ties kept."""
     return ranked(pairs, ("community", "post_id"), "similarity", k).select(
         "community", "post_id", "comment_id", "similarity", F.col("rank").cast("int").alias("rank"))
+
+
+def similarity_profile(pairs: DataFrame) -> DataFrame:
+    """Per community: how many posts resemble its top comments and how closely.
+
+    ``best`` is each post's highest similarity in the community; the profile
+    reports the number of matched posts and pairs, the mean similarity over
+    pairs, the mean and maximum of the posts' best similarities.
+    """
+    per_post = pairs.groupBy("community", "post_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("similarity").alias("_s"),
+        F.max("similarity").alias("best"))
+    return per_post.groupBy("community").agg(
+        F.count(F.lit(1)).alias("n_posts_matched"), F.sum("_n").alias("n_pairs"),
+        (F.sum("_s") / F.sum("_n")).alias("mean_similarity"),
+        F.avg("best").alias("mean_best_similarity"), F.max("best").alias("max_similarity"))

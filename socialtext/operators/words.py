@@ -36,3 +36,28 @@ def contrast_words(posts: DataFrame, comments: DataFrame, n: int = 750,
     p = _side_top(posts.select("tokens"), n, min_length).withColumnRenamed("count", "posts_count")
     c = _side_top(comments.select("tokens"), n, min_length).withColumnRenamed("count", "comments_count")
     return p.join(c, "word", "full_outer").select("word", "posts_count", "comments_count")
+
+
+def vocabulary_overlap(counts: DataFrame, comment_platform: str = "reddit") -> DataFrame:
+    """Per community: how much of its comment vocabulary the posts share.
+
+    ``counts`` is the word-frequency table (community words on the comment
+    platform, post words with a null community). Post words are joined by
+    word, so no community is paired with every post word; the post
+    vocabulary size is one aggregate row.
+    """
+    post_words = counts.filter(F.col("community").isNull()).select("word").distinct()
+    n_post = post_words.agg(F.count(F.lit(1)).alias("n_post_words"))
+    comm = counts.filter((F.col("platform") == comment_platform) & F.col("community").isNotNull()) \
+        .select("community", "word", "count")
+    shared = comm.join(post_words.withColumn("_in_posts", F.lit(True)), "word", "left")
+    per = shared.groupBy("community").agg(
+        F.count(F.lit(1)).alias("n_comment_words"),
+        F.sum(F.when(F.col("_in_posts"), 1).otherwise(0)).alias("n_shared_words"),
+        F.sum("count").alias("comment_tokens"),
+        F.sum(F.when(F.col("_in_posts"), F.col("count")).otherwise(0)).alias("shared_tokens"))
+    union_size = F.col("n_comment_words") + F.col("n_post_words") - F.col("n_shared_words")
+    return per.crossJoin(F.broadcast(n_post)).select(
+        "community", "n_comment_words", "n_post_words", "n_shared_words",
+        (F.col("n_shared_words") / union_size).alias("jaccard"),
+        (F.col("shared_tokens") / F.col("comment_tokens")).alias("shared_token_share"))

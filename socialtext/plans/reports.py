@@ -143,3 +143,24 @@ c AS (
 )""", select="""
 SELECT coalesce(p.word, c.word) AS word, posts_count, comments_count
 FROM p FULL OUTER JOIN c ON p.word = c.word""")
+
+
+def community_vocabulary_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per community: the share of its comment vocabulary used in posts."""
+    return words.vocabulary_overlap(word_frequencies(spark, root))
+
+
+COMMUNITY_VOCABULARY_OVERLAP_SQL = with_ctes(
+    STOP_WORDS_CTE, CURRENT_COMMENTS_CTE, CLEAN_COMMENTS_CTE, PARSED_POSTS_CTE, _WORD_FREQ_CTE, """
+pw AS (SELECT DISTINCT word FROM word_frequencies WHERE community IS NULL),
+cw AS (SELECT community, word, count, word IN (SELECT word FROM pw) AS shared
+       FROM word_frequencies WHERE platform = 'reddit' AND community IS NOT NULL),
+per AS (SELECT community, count(*) AS n_comment_words,
+               sum(CASE WHEN shared THEN 1 ELSE 0 END) AS n_shared_words,
+               sum(count) AS comment_tokens,
+               sum(CASE WHEN shared THEN count ELSE 0 END) AS shared_tokens
+        FROM cw GROUP BY community)""", select="""
+SELECT community, n_comment_words, (SELECT count(*) FROM pw) AS n_post_words, n_shared_words,
+       n_shared_words / (n_comment_words + (SELECT count(*) FROM pw) - n_shared_words) AS jaccard,
+       shared_tokens / comment_tokens AS shared_token_share
+FROM per""")

@@ -193,3 +193,16 @@ vocab AS (
   WHERE df >= 2 ORDER BY total DESC, term LIMIT 50000
 )""", select="""
 SELECT comment_id, term, term_index, tf AS count FROM tf JOIN vocab USING (term)""")
+
+
+def community_similarity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per community: posts resembling its top comments, and how closely."""
+    return kw.similarity_profile(cross_platform_similarity(spark, root))
+
+
+COMMUNITY_SIMILARITY_PROFILE_SQL = with_ctes(*_WEIGHT_CTES, SIMILARITY_CTE, select="""
+SELECT community, count(*) AS n_posts_matched, sum(n) AS n_pairs, sum(s) / sum(n) AS mean_similarity,
+       avg(best) AS mean_best_similarity, max(best) AS max_similarity
+FROM (SELECT community, post_id, count(*) AS n, sum(similarity) AS s, max(similarity) AS best
+      FROM similarity GROUP BY ALL)
+GROUP BY community""")
