@@ -29,12 +29,12 @@ def col_(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(col_(c), f"^{ASCII_WS}+|{ASCII_WS}+$", "")
+    return F.regexp_replace(col_(c), f"^{ASCII_WS}+|{ASCII_WS}+\\z", "")
 
 
 def is_blank(c: Column | str) -> Column:
     """True for an empty or white-space-only string."""
-    return col_(c).rlike(f"^{ASCII_WS}*$")
+    return col_(c).rlike(f"^{ASCII_WS}*\\z")
 
 
 def normalize_text(c: Column | str) -> Column:

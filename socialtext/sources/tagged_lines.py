@@ -19,7 +19,7 @@ def _unbracket(text: Column) -> Column:
 
 
 def _no_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\\r$", "")
+    return F.regexp_replace(c, "\\r\\z", "")
 
 
 def read_tagged_lines(lines: DataFrame) -> DataFrame:

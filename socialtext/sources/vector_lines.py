@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialtext.functions.text import is_blank, strip_ws
@@ -11,13 +11,17 @@ from socialtext.functions.text import is_blank, strip_ws
 DECIMAL = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
+def finite_number(text: Column) -> Column:
+    """The number that ``text`` writes; null if it is none, or too large for a double."""
+    number = F.when(strip_ws(text).rlike(DECIMAL), strip_ws(text).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def read_vector_lines(lines: DataFrame) -> DataFrame:
     """Tag and numeric components; a field that is not a finite decimal
     number (empty, ``NaN``...) is a null component."""
     fields = F.split("value", ",", -1)
-    comps = F.transform(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))),
-                        lambda x: F.when(strip_ws(x).rlike(DECIMAL),
-                                         strip_ws(x).try_cast("double")))
+    comps = F.transform(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))), finite_number)
     return (lines.filter(~is_blank("value"))
             .select("file_name", "line_no", strip_ws(F.get(fields, 0)).alias("platform"),
                     comps.alias("vector"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from socialtext.functions.text import decode_escapes, normalize_text
 from socialtext.operators.posts import post_line
+from socialtext.sources.landed import parse_records, project_comments, project_submissions
 from socialtext.sources.post_lines import invalid_post_lines, read_post_lines
 from socialtext.sources.tagged_lines import read_tagged_lines, read_tagged_lines_strict
 from socialtext.sources.tables import read_table
+from socialtext.sources.vector_lines import read_vector_lines
 
 WS = " \t\n\x0b\x0c\r"
 ESC = r"""\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[\\'"nrt])"""
@@ -99,3 +101,26 @@ def test_tagged_lines(spark):
                      3: ("reddit", "a;b"), 4: ("reddit", "text;;"), 7: ("reddit", "")}
     assert strict == {1: ("Twitter", "words here"), 2: ("reddit", "in brackets"),
                       4: ("reddit", "text")}
+
+
+def test_landed_records_must_be_one_json_object(spark):
+    # Made-up records with text after the object, and numbers in several spellings.
+    good = '{"id": "a", "subreddit_name": "g", "edited": %s, "comments": [{"id": "c", "edited": %s}]}'
+    rows = [good % ("1775000000.50", "1.775e9"), good % ("false", "12"), good % ('"12"', "null"),
+            good % ("1", "1") + " xyz", good % ("1", "1") * 2, good % ("1", "1") + "," + good % ("1", "1"),
+            good % ("1", "1") + "] []", "[1]", "", "  " + good % ("-0.0", "true")]
+    landed = parse_records(spark.createDataFrame([(k, r) for k, r in enumerate(rows)], "batch_id long, record string"))
+    assert {r.batch_id for r in landed.where("reason = 'malformed'").collect()} == {3, 4, 5, 6, 7, 8}
+    edited = lambda df: {r.batch_id: r.edited for r in df.collect()}
+    assert edited(project_submissions(landed)) == {0: "1775000000.50", 1: "false", 2: None, 9: "-0.0"}
+    assert edited(project_comments(landed)) == {0: "1.775e9", 1: "12", 2: None, 9: "true"}
+
+
+def test_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("f", 1, "Twitter ;a\r\r"), ("f", 2, "Twitter ;a\r")], "file_name string, line_no long, value string")
+    assert [r.text for r in read_tagged_lines(lines).orderBy("line_no").collect()] == ["a\r", "a"]
+
+
+def test_vector_components_are_finite(spark):
+    lines = spark.createDataFrame([("f", 1, "reddit,1e400,-1e999,2.5,NaN,1e-400")], "file_name string, line_no long, value string")
+    assert list(read_vector_lines(lines).first().vector) == [None, None, 2.5, None, 0.0]
