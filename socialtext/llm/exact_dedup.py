@@ -46,7 +46,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .select("id", "text", F.length("squeezed").alias("size"),
                      F.xxhash64(F.substring("squeezed", 1, HEAD_CHARS)).alias("head")))
     measured = saved(keyed.select("size", "head"), "text-sizes")
-    same_size = _shared(measured, ["size"])
+    # A size that many rows share must not gather them: copying the few sizes leaves the rows where they are.
+    same_size = offered(saved(_shared(measured, ["size"]), "shared-sizes"))
     same_head = saved(_shared(measured.join(same_size, "size", "left_semi"), ["size", "head"]),
                       "text-heads")
     content = [F.coalesce(F.length("text"), F.lit(0)).alias("chars"), digest(F.col("text")).alias("digest")]

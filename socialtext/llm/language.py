@@ -98,14 +98,17 @@ class Parser:
         self.width = len(known) + 2
         self.code = np.full(256, self.width - 1, np.uint8)
         self.code[known] = np.arange(1, len(known) + 1)
+        # An automaton has at most two states for each byte.
+        most = 8 * self.width * sum(map(len, texts))
+        kind = np.int32 if most < 1 << 31 else np.int64
         tables, self.starts, size = [], [], 0
         for text in texts:
             moves = suffix_automaton(text)
             start = size * self.width
-            first = np.full(self.width, start << 2, np.int64)
+            first = np.full(self.width, start << 2, kind)
             for c, to in moves[0].items():
                 first[self.code[c]] = (size + to) * self.width << 2
-            ended = np.where(first == start << 2, 2, 1)
+            ended = np.where(first == start << 2, 2, 1).astype(kind)
             table = np.tile(first + ended, (len(moves), 1))
             table[0] = first + (ended == 2)
             for state, then in enumerate(moves):
@@ -115,9 +118,7 @@ class Parser:
             tables.append(table)
             self.starts.append(start)
             size += len(moves)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int64)
-        if 4 * size * self.width < 1 << 31:
-            self.table = self.table.astype(np.int32)
+        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, kind)
         self.cost = np.array([np.log2(len(text) + 2) for text in texts])
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
