@@ -6,12 +6,20 @@ the same numbers in a different order still agree on ties.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialtext.operators.sizing import materialize
+from socialtext.operators.tfidf import CommunityCorpus, comment_weights, idf
+
 ROUND = 9
 
 
+def _first_term(weight: Column) -> Column:
+    """Orders a document's terms by falling weight, then by term; null unless the weight is positive."""
+    return F.when(weight > 0, F.struct((-F.round(weight, ROUND)).alias("k"), "term", weight.alias("weight"), "platform"))
+
+
 def top_terms(weights: DataFrame, by: tuple[str, ...] = ("community", "doc_ref")) -> DataFrame:
     """Each document's highest-weighted term; ties go to the smallest term.
 
@@ -19,10 +27,8 @@ def top_terms(weights: DataFrame, by: tuple[str, ...] = ("community", "doc_ref")
     ``min`` over ``(-rounded weight, term)`` structs, a plain aggregate with a
     map-side partial step.
     """
-    key = F.struct((-F.round("weight", ROUND)).alias("k"), F.col("term").alias("term"),
-                   F.col("weight").alias("weight"), F.col("platform").alias("platform"))
     best = (weights.filter(F.col("weight") > 0)
-            .groupBy(*by).agg(F.min(key).alias("best")))
+            .groupBy(*by).agg(F.min(_first_term(F.col("weight"))).alias("best")))
     return best.select(*by, F.col("best.platform").alias("platform"),
                        F.col("best.term").alias("term"), F.col("best.weight").alias("weight"))
 
@@ -42,11 +48,41 @@ def keyword_weights(tops: DataFrame) -> DataFrame:
     return tops.groupBy("community", "platform", "term").agg(F.sum("weight").alias("weight"))
 
 
-def platform_keywords(tops: DataFrame, comment_limit: int = 20, post_limit: int = 2000,
+def keyword_sums(corpus: CommunityCorpus) -> DataFrame:
+    """``keyword_weights`` of every document's top term, without listing posts per community.
+
+    Without its comments, a community changes a post's weights only through
+    the number of documents, which takes few values: one per number of kept
+    comments. Sharing a term with the comments only lowers its weight, so a
+    post's top term stays on top wherever the comments lack it. Only posts whose
+    top term a community's comments have are looked at again for it.
+    """
+    terms = materialize(corpus.post_tf.join(corpus.post_df(), "term"))
+    sizes, shared = corpus.sizes().select("community", "n_docs"), corpus.comment_df()
+    # At most one more value than comments are kept per community.
+    counts = [r["n_docs"] for r in sizes.select("n_docs").distinct().collect()]
+    best = terms.groupBy("doc_ref").agg(*[
+        F.min(_first_term(F.col("tf") * idf(F.lit(n), F.col("df_p")))).alias(f"best_{n}") for n in counts])
+    tops = materialize(best.select("doc_ref", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("n_docs"), F.col(f"best_{n}").alias("best")) for n in counts])).alias("top"))
+        .where("top.best is not null").select("doc_ref", "top.n_docs", "top.best.*"))
+    untouched = (tops.groupBy("n_docs", "platform", "term").agg(F.sum("weight").alias("weight"))
+                 .join(corpus.offered(sizes), "n_docs")
+                 .join(corpus.offered(shared), ["community", "term"], "left_anti"))
+    lowered = (tops.join(corpus.offered(shared.join(sizes, "community")), ["term", "n_docs"])
+               .select("community", "n_docs", "doc_ref").join(terms, "doc_ref")
+               .join(corpus.offered(shared), ["community", "term"], "left")
+               .withColumn("weight", F.col("tf") * idf(F.col("n_docs"), F.col("df_p") + F.coalesce("df_c", F.lit(0)))))
+    comments = comment_weights(corpus).withColumn("platform", F.lit("reddit"))
+    columns = ["community", "platform", "term", "weight"]
+    return keyword_weights(untouched.select(*columns).unionByName(top_terms(lowered).select(*columns))
+                           .unionByName(top_terms(comments).select(*columns)))
+
+
+def platform_keywords(sums: DataFrame, comment_limit: int = 20, post_limit: int = 2000,
                       comment_platform: str = "reddit") -> DataFrame:
-    """Ranked keywords per community and platform, top 20 for comments and
-    2000 for posts, ties kept."""
-    sums = keyword_weights(tops)
+    """Keywords ranked by their summed weights per community and platform, top
+    20 for comments and 2000 for posts, ties kept."""
     by = ("community", "platform")
     comments = ranked(sums.filter(F.col("platform") == comment_platform), by, "weight", comment_limit)
     posts = ranked(sums.filter(F.col("platform") != comment_platform), by, "weight", post_limit)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def score_stats(df: DataFrame, by: Sequence[str], col: str = "score") -> DataFrame:
+def score_stats(df: DataFrame, by: Sequence[str], col: str = "score", *more: Column) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per group.
 
     A plain grouped aggregate: each task pre-aggregates before the shuffle,
     so a community holding a third of all rows costs one partial row per
-    task. The spread is null for a group of one.
+    task. The spread is null for a group of one. ``more`` aggregates are added.
     """
     c = F.col(col)
     return df.groupBy(*by).agg(
         F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
-        F.min(c).alias("min"), F.max(c).alias("max"))
+        F.min(c).alias("min"), F.max(c).alias("max"), *more)
 
 
 STATISTICS = ("count", "mean", "stddev", "min", "max")

@@ -6,14 +6,16 @@ comments, ``N_g`` documents in all (documents without tokens count too), and
     weight(t, d) = tf(t, d) * ln((N_g + 1) / (df_g(t) + 1)).
 
 A post's weights therefore differ between communities. The similarity job
-never materialises them per community: with ``A_g = ln(N_g + 1)`` and
-``l(t) = ln(df_posts(t) + 1)``, a post's squared norm in ``g`` is
+never materialises them per community: over the ``P`` posts alone a term has
+the weight ``u(t) = ln((P + 1) / (df_posts(t) + 1))``, and a community adds
+``d_g = ln((N_g + 1) / (P + 1))``. A post's squared norm in ``g`` is then
 
-    A_g^2 s0 - 2 A_g s1 + s2 + sum over t shared with g's comments of
-                              tf^2 (idf_g(t)^2 - (A_g - l(t))^2)
+    s2 + 2 d_g s1 + d_g^2 s0 + sum over t shared with g's comments of
+                              tf^2 (idf_g(t)^2 - (u(t) + d_g)^2)
 
-where ``s0, s1, s2`` are sums of ``tf^2``, ``tf^2 l`` and ``tf^2 l^2`` computed
-once per post. Only the terms a post shares with a community's comments need
+where ``s0, s1, s2`` are sums of ``tf^2``, ``tf^2 u`` and ``tf^2 u^2`` computed
+once per post. All of these are small where weights are small, so terms that
+are in nearly every document cost no precision. Only the terms a post shares with a community's comments need
 per-community work, and those are exactly the rows of the pair join.
 
 Terms may be strings (exact terms) or integers (hash buckets).
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialtext.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+from socialtext.operators.sizing import BROADCAST_ROWS, materialize
 
 
 def term_counts(docs: DataFrame, doc_col: str = "doc_ref", tokens_col: str = "tokens",
@@ -47,17 +49,23 @@ class CommunityCorpus:
 
     * ``post_tf``: ``doc_ref, platform, term, tf`` over all posts.
     * ``n_posts``: one row, column ``n_posts`` (posts without tokens count).
-    * ``comment_tf``: ``community, doc_ref, term, tf`` of the kept comments;
-      small (at most the top-n comments of each community), checked and
-      broadcast.
+    * ``comment_tf``: ``community, doc_ref, term, tf`` of the kept comments
+      (at most the top-n comments of each community).
     * ``communities``: ``community, n_comments`` for every community, those
       without kept comments included.
+    * ``small``: whether the last two were counted and may be copied to every
+      task; otherwise Spark chooses how to join what is derived from them.
     """
 
     post_tf: DataFrame
     n_posts: DataFrame
     comment_tf: DataFrame
     communities: DataFrame
+    small: bool
+
+    def offered(self, df: DataFrame) -> DataFrame:
+        """A table with at most as many rows as the comments have terms, marked for broadcasting if small."""
+        return F.broadcast(df) if self.small else df
 
     @classmethod
     def build(cls, post_docs: DataFrame, kept_comments: DataFrame, communities: DataFrame,
@@ -72,21 +80,21 @@ class CommunityCorpus:
         post_tf = term_fn(post_docs.select("doc_ref", "platform", "tokens"), keep=("platform",))
         n_posts = post_docs.agg(F.count(F.lit(1)).alias("n_posts"))
         kept = kept_comments.select("community", "doc_ref", "tokens")
-        comment_tf = broadcast_if_small(term_fn(kept, keep=("community",)), max_broadcast_rows)
+        comment_tf = materialize(term_fn(kept, keep=("community",)))
         per_comm = kept.groupBy("community").agg(F.count(F.lit(1)).alias("n_comments"))
-        comms = broadcast_if_small(
+        comms = materialize(
             communities.select("community").distinct()
             .join(per_comm, "community", "left")
-            .select("community", F.coalesce("n_comments", F.lit(0)).cast("long").alias("n_comments")),
-            max_broadcast_rows)
-        return cls(post_tf, n_posts, comment_tf, comms)
+            .select("community", F.coalesce("n_comments", F.lit(0)).cast("long").alias("n_comments")))
+        small = all(t.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows for t in (comment_tf, comms))
+        return cls(post_tf, n_posts, comment_tf, comms, small)
 
     # -- shared pieces -------------------------------------------------------
     def sizes(self) -> DataFrame:
-        """``community, n_docs, a`` with ``a = ln(N_g + 1)``."""
+        """``community, n_docs, d`` with ``d = ln((N_g + 1) / (P + 1))``."""
         return (self.communities.crossJoin(F.broadcast(self.n_posts))
                 .select("community", (F.col("n_posts") + F.col("n_comments")).alias("n_docs"),
-                        F.log(F.col("n_posts") + F.col("n_comments") + 1).alias("a")))
+                        F.log1p(F.col("n_comments") / (F.col("n_posts") + 1)).alias("d")))
 
     def post_df(self) -> DataFrame:
         return self.post_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df_p"))
@@ -95,8 +103,9 @@ class CommunityCorpus:
         return self.comment_tf.groupBy("community", "term").agg(F.count(F.lit(1)).alias("df_c"))
 
 
-def _idf(n_docs: Column, df: Column) -> Column:
-    return F.log((n_docs + 1) / (df + 1))
+def idf(n_docs: Column, df: Column) -> Column:
+    """``ln((n_docs + 1) / (df + 1))``, exact also where the two are nearly equal."""
+    return F.log1p((n_docs - df) / (df + 1))
 
 
 def community_weights(corpus: CommunityCorpus) -> DataFrame:
@@ -105,21 +114,21 @@ def community_weights(corpus: CommunityCorpus) -> DataFrame:
     Posts appear once per community, which is what this table is for; the
     similarity job avoids it.
     """
-    sizes = F.broadcast(corpus.sizes())
+    sizes = corpus.offered(corpus.sizes())
     df_p = corpus.post_df()
-    df_c = F.broadcast(corpus.comment_df())
+    df_c = corpus.offered(corpus.comment_df())
     posts = (corpus.post_tf.join(df_p, "term")
              .crossJoin(sizes)
              .join(df_c, ["community", "term"], "left")
              .select("community", "doc_ref", "platform", "term", "tf",
-                     (F.col("tf") * _idf(F.col("n_docs"),
+                     (F.col("tf") * idf(F.col("n_docs"),
                                          F.col("df_p") + F.coalesce("df_c", F.lit(0))))
                      .alias("weight")))
     comments = (corpus.comment_tf.join(df_c, ["community", "term"])
                 .join(df_p, "term", "left")
                 .join(sizes, "community")
                 .select("community", "doc_ref", F.lit("reddit").alias("platform"), "term", "tf",
-                        (F.col("tf") * _idf(F.col("n_docs"),
+                        (F.col("tf") * idf(F.col("n_docs"),
                                             F.col("df_c") + F.coalesce("df_p", F.lit(0))))
                         .alias("weight")))
     return posts.unionByName(comments)
@@ -128,30 +137,30 @@ def community_weights(corpus: CommunityCorpus) -> DataFrame:
 def comment_weights(corpus: CommunityCorpus) -> DataFrame:
     """``community, doc_ref, term, weight`` of the kept comments (small)."""
     df_p = corpus.post_df()
-    df_c = F.broadcast(corpus.comment_df())
+    df_c = corpus.offered(corpus.comment_df())
     return (corpus.comment_tf.join(df_c, ["community", "term"])
             .join(df_p, "term", "left")
-            .join(F.broadcast(corpus.sizes()), "community")
+            .join(corpus.offered(corpus.sizes()), "community")
             .select("community", "doc_ref", "term",
-                    (F.col("tf") * _idf(F.col("n_docs"),
+                    (F.col("tf") * idf(F.col("n_docs"),
                                         F.col("df_c") + F.coalesce("df_p", F.lit(0))))
                     .alias("weight")))
 
 
 def _post_terms(corpus: CommunityCorpus) -> DataFrame:
-    return (corpus.post_tf.join(corpus.post_df(), "term")
-            .select("doc_ref", "term", "tf", "df_p", F.log(F.col("df_p") + 1).alias("l")))
+    return (corpus.post_tf.join(corpus.post_df(), "term").crossJoin(F.broadcast(corpus.n_posts))
+            .select("doc_ref", "term", "tf", "df_p", idf(F.col("n_posts"), F.col("df_p")).alias("u")))
 
 
 def _shared_post_terms(corpus: CommunityCorpus, post_terms: DataFrame) -> DataFrame:
     """Post terms that also occur among a community's kept comments, with
     the post's weight in that community."""
-    idf = F.col("a") - F.log(F.col("df_p") + F.col("df_c") + 1)
-    return (post_terms.join(F.broadcast(corpus.comment_df()), "term")
-            .join(F.broadcast(corpus.sizes()), "community")
+    own = idf(F.col("n_docs"), F.col("df_p") + F.col("df_c"))
+    return (post_terms.join(corpus.offered(corpus.comment_df()), "term")
+            .join(corpus.offered(corpus.sizes()), "community")
             .select("community", "doc_ref", "term", "tf",
-                    (F.col("tf") * idf).alias("w"),
-                    (F.col("tf") * F.col("tf") * (idf * idf - (F.col("a") - F.col("l")) ** 2))
+                    (F.col("tf") * own).alias("w"),
+                    (F.col("tf") * F.col("tf") * (own * own - (F.col("u") + F.col("d")) ** 2))
                     .alias("corr")))
 
 
@@ -159,13 +168,12 @@ def _post_norms(corpus: CommunityCorpus, post_terms: DataFrame, shared: DataFram
     """``community, doc_ref, norm`` for posts sharing a term with the community."""
     moments = post_terms.groupBy("doc_ref").agg(
         F.sum(F.col("tf") * F.col("tf")).alias("s0"),
-        F.sum(F.col("tf") * F.col("tf") * F.col("l")).alias("s1"),
-        F.sum(F.col("tf") * F.col("tf") * F.col("l") * F.col("l")).alias("s2"))
+        F.sum(F.col("tf") * F.col("tf") * F.col("u")).alias("s1"),
+        F.sum(F.col("tf") * F.col("tf") * F.col("u") * F.col("u")).alias("s2"))
     corr = shared.groupBy("community", "doc_ref").agg(F.sum("corr").alias("corr"))
-    sq = (F.col("a") * F.col("a") * F.col("s0") - 2 * F.col("a") * F.col("s1") + F.col("s2")
-          + F.col("corr"))
+    sq = F.col("s2") + 2 * F.col("d") * F.col("s1") + F.col("d") * F.col("d") * F.col("s0") + F.col("corr")
     return (corr.join(moments, "doc_ref")
-            .join(F.broadcast(corpus.sizes()), "community")
+            .join(corpus.offered(corpus.sizes()), "community")
             .select("community", "doc_ref", F.sqrt(F.greatest(sq, F.lit(0.0))).alias("norm")))
 
 
@@ -179,7 +187,7 @@ def positive_dots(corpus: CommunityCorpus) -> tuple[DataFrame, DataFrame, DataFr
     shared = _shared_post_terms(corpus, post_terms)
     cw = comment_weights(corpus)
     dots = (shared.select("community", F.col("doc_ref").alias("post_ref"), "term", "w")
-            .join(F.broadcast(cw.withColumnRenamed("doc_ref", "comment_ref")),
+            .join(corpus.offered(cw.withColumnRenamed("doc_ref", "comment_ref")),
                   ["community", "term"])
             .groupBy("community", "post_ref", "comment_ref")
             .agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
@@ -193,10 +201,11 @@ def positive_dots(corpus: CommunityCorpus) -> tuple[DataFrame, DataFrame, DataFr
 def cosine_pairs(corpus: CommunityCorpus) -> DataFrame:
     """``community, post_id, comment_id, similarity`` for every positive cosine."""
     dots, p_norms, c_norms = positive_dots(corpus)
-    sim = F.least(F.col("dot") / (F.col("pn") * F.col("cn")), F.lit(1.0))
+    # Rounding may lift the cosine of equal directions just above one.
+    sim = F.least(F.try_divide(F.col("dot"), F.col("pn") * F.col("cn")), F.lit(1.0))
     return (dots.join(p_norms.withColumnRenamed("doc_ref", "post_ref")
                       .withColumnRenamed("norm", "pn"), ["community", "post_ref"])
-            .join(F.broadcast(c_norms.withColumnRenamed("doc_ref", "comment_ref")
+            .join(corpus.offered(c_norms.withColumnRenamed("doc_ref", "comment_ref")
                               .withColumnRenamed("norm", "cn")), ["community", "comment_ref"])
             .select("community", F.col("post_ref").alias("post_id"),
                     F.col("comment_ref").alias("comment_id"), sim.alias("similarity")))
@@ -258,7 +267,7 @@ def similarity_summary(corpus: CommunityCorpus) -> DataFrame:
                      F.sum(F.when(F.col("df_p") == F.col("n_posts"), 1).otherwise(0)).alias("n_u")))
     n_with_terms = per_post.agg(F.count(F.lit(1)).alias("n_with_terms"))
     all_universal = per_post.filter(F.col("n_t") == F.col("n_u")).select("doc_ref", "n_t")
-    full_terms = (F.broadcast(corpus.comment_df()).join(F.broadcast(corpus.communities), "community")
+    full_terms = (corpus.offered(corpus.comment_df()).join(corpus.offered(corpus.communities), "community")
                   .filter(F.col("df_c") == F.col("n_comments")).select("community", "term"))
     zero_with_comments = (post_terms.join(all_universal, "doc_ref")
                           .join(full_terms, "term")
@@ -267,18 +276,18 @@ def similarity_summary(corpus: CommunityCorpus) -> DataFrame:
                           .filter(F.col("n_full") == F.col("n_t"))
                           .select("community", "doc_ref"))
     zero_without_comments = (all_universal.select("doc_ref")
-                             .crossJoin(F.broadcast(corpus.communities
+                             .crossJoin(corpus.offered(corpus.communities
                                                     .filter(F.col("n_comments") == 0)
                                                     .select("community"))))
     zero_posts = zero_with_comments.unionByName(zero_without_comments)
     n_zero = zero_posts.groupBy("community").agg(F.count(F.lit(1)).alias("n_zero_k"))
-    n_p = (F.broadcast(sizes).crossJoin(n_posts).crossJoin(n_with_terms)
+    n_p = (corpus.offered(sizes).crossJoin(n_posts).crossJoin(n_with_terms)
            .join(n_zero, "community", "left")
            .select("community",
                    (F.col("n_with_terms") - F.coalesce("n_zero_k", F.lit(0))).alias("n_p")))
 
     post_rows = (per_post.select("doc_ref")
-                 .crossJoin(F.broadcast(n_c.filter(F.col("n_c") > 0)))
+                 .crossJoin(corpus.offered(n_c.filter(F.col("n_c") > 0)))
                  .join(zero_posts, ["community", "doc_ref"], "left_anti")
                  .join(_positive_stats(sims.withColumnRenamed("post_id", "doc_ref"),
                                        ["community", "doc_ref"]),
@@ -286,7 +295,7 @@ def similarity_summary(corpus: CommunityCorpus) -> DataFrame:
                  .select("community", F.lit("post").alias("side"), "doc_ref",
                          *_merge_zeros(F.col("n_c"))))
     comment_rows = (c_nonzero
-                    .join(F.broadcast(n_p.filter(F.col("n_p") > 0)), "community")
+                    .join(corpus.offered(n_p.filter(F.col("n_p") > 0)), "community")
                     .join(_positive_stats(sims.withColumnRenamed("comment_id", "doc_ref"),
                                           ["community", "doc_ref"]),
                           ["community", "doc_ref"], "left")

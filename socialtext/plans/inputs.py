@@ -45,8 +45,10 @@ class TextInputs:
         return CommunityCorpus.build(post_docs, kept, communities, term_fn=term_fn)
 
 
-def current_comments(spark: SparkSession, root: str) -> DataFrame:
-    return latest_versions(read_table(spark, root, "comments"))
+def current_comments(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The latest version of every comment; only the named columns are read, if any are named."""
+    comments = read_table(spark, root, "comments")
+    return latest_versions(comments.select("id", "crawled_at", *columns) if columns else comments)
 
 
 def load_stop_words(spark: SparkSession, root: str) -> list[str]:

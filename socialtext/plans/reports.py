@@ -15,7 +15,8 @@ from socialtext.sources.tables import read_table
 
 def score_report(spark: SparkSession, root: str) -> DataFrame:
     """Comment score distribution per community."""
-    current = current_comments(spark, root).withColumnRenamed("subreddit_name", "community")
+    current = current_comments(spark, root, "subreddit_name", "score").withColumnRenamed(
+        "subreddit_name", "community")
     return stats.score_stats(current, ["community"])
 
 
@@ -32,11 +33,9 @@ SCORE_REPORT_SQL = with_ctes(CURRENT_COMMENTS_CTE, _SCORE_REPORT_CTE,
 
 def thread_score_stats(spark: SparkSession, root: str) -> DataFrame:
     """Comment score statistics per thread."""
-    current = current_comments(spark, root).withColumn(
+    current = current_comments(spark, root, "link_id", "subreddit_name", "score").withColumn(
         "thread_id", F.regexp_replace("link_id", "^t3_", ""))
-    per_thread = stats.score_stats(current, ["thread_id"])
-    community = current.groupBy("thread_id").agg(F.min("subreddit_name").alias("community"))
-    return per_thread.join(community, "thread_id").select(
+    return stats.score_stats(current, ["thread_id"], "score", F.min("subreddit_name").alias("community")).select(
         "thread_id", "community", "n", "mean", "stddev", "min", "max")
 
 
@@ -60,8 +59,9 @@ UNION ALL SELECT community, 'MAX', max::DOUBLE FROM score_report""")
 
 def describe_submission_scores(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of current submissions' score, upvote ratio and comments."""
-    current = latest_versions(read_table(spark, root, "submissions"))
-    return stats.describe_columns(current, ["score", "upvote_ratio", "num_comments"])
+    columns = ["score", "upvote_ratio", "num_comments"]
+    current = latest_versions(read_table(spark, root, "submissions").select("id", "crawled_at", *columns))
+    return stats.describe_columns(current, columns)
 
 
 DESCRIBE_SUBMISSION_SCORES_SQL = """

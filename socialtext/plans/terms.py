@@ -57,7 +57,7 @@ SELECT community, doc_ref, platform, term, weight FROM top_terms""")
 
 def platform_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Ranked keywords per community and platform."""
-    return kw.platform_keywords(document_top_terms(spark, root))
+    return kw.platform_keywords(kw.keyword_sums(load_text_inputs(spark, root).corpus()))
 
 
 _KEYWORDS_CTE = """

@@ -1,8 +1,12 @@
 """TF-IDF similarity against a brute-force computation, and hash buckets."""
 
 import math
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from socialtext.operators import keywords as kw
 from socialtext.operators import tfidf
 from socialtext.plans.terms import hashed_counts
 
@@ -100,3 +104,30 @@ def test_weights_cover_every_community(spark):
     assert math.isclose(w[("g1", "p1", "b")], math.log(3 / 2))
     assert math.isclose(w[("g1", "c1", "a")], math.log(3 / 3))
     assert ("g2", "c1", "a") not in w
+
+
+def test_near_universal_term_keeps_precision(spark):
+    # 170,000 made-up posts hold one term, and one post does not: equal documents stay equal.
+    posts = spark.range(170_000).select(
+        F.format_string("p%d", "id").alias("doc_ref"), F.lit("Twitter").alias("platform"),
+        F.when(F.col("id") == 0, F.array(F.lit("rare"))).otherwise(F.array(F.lit("fog"))).alias("tokens"))
+    comments = spark.createDataFrame([("g", "c1", ["fog"]), ("g", "c2", ["other"])],
+                                     "community string, doc_ref string, tokens array<string>")
+    corpus = tfidf.CommunityCorpus.build(posts, comments, comments.select("community"))
+    low, high, n = tfidf.cosine_pairs(corpus).agg(F.min("similarity"), F.max("similarity"), F.count("*")).first()
+    assert n == 169_999 and abs(low - 1) < 1e-6 and abs(high - 1) < 1e-6
+
+
+def test_keyword_sums_match_top_terms_of_all_weights(spark):
+    # Made-up posts whose top term the comments of some communities share.
+    pick = random.Random(3)
+    say = lambda n: [pick.choice("abcdefghij") for _ in range(n)]
+    posts = spark.createDataFrame([(f"p{k}", "Twitter", say(pick.randrange(6))) for k in range(200)],
+                                  "doc_ref string, platform string, tokens array<string>")
+    comments = spark.createDataFrame([(f"g{k % 4}", f"c{k}", say(k % 5)) for k in range(22)],
+                                     "community string, doc_ref string, tokens array<string>")
+    groups = spark.createDataFrame([(f"g{k}",) for k in range(6)], "community string")
+    corpus = tfidf.CommunityCorpus.build(posts, comments, groups)
+    rows = lambda df: {(r.community, r.platform, r.term): round(r.weight, 9) for r in df.collect()}
+    want = rows(kw.keyword_weights(kw.top_terms(tfidf.community_weights(corpus))))
+    assert rows(kw.keyword_sums(corpus)) == want and len(want) > 30
