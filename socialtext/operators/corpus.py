@@ -73,6 +73,12 @@ def canonical_corpus(posts: DataFrame, cleaned: DataFrame) -> DataFrame:
     return p.unionByName(c)
 
 
+def bracketed_lines(docs: DataFrame) -> DataFrame:
+    """``docs(doc_ref, platform, text)`` as lines ``platform;[text]``, line
+    breaks made spaces and nothing else changed."""
+    return docs.select("doc_ref", F.concat("platform", F.lit(";["), flatten_lines("text"), F.lit("]")).alias("line"))
+
+
 def flatten_comments_text(current: DataFrame, min_chars: int = 2,
                           keep: Iterable[str] = ()) -> DataFrame:
     """Every body on one ``reddit;`` line; lines of ``min_chars`` or fewer go."""

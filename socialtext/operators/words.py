@@ -12,6 +12,24 @@ def word_counts(docs: DataFrame, by: list[str], tokens: str = "tokens") -> DataF
             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def weekly_trends(docs: DataFrame) -> DataFrame:
+    """Counts and shares of words per platform and week (``docs`` has ``platform``, ``day``, ``tokens``).
+
+    ``previous_share`` is the word's share in the week before: 0 if the
+    platform used other words then, null if it used none.
+    """
+    week = F.date_trunc("week", "day").cast("date").alias("week")
+    counts = word_counts(docs.select("platform", week, "tokens"), ["platform", "week"])
+    totals = counts.groupBy("platform", "week").agg(F.sum("count").alias("total"))
+    before = lambda df, name: df.withColumn("week", F.date_add("week", 7)).withColumnRenamed(name, f"previous_{name}")
+    return (counts.join(totals, ["platform", "week"])
+            .join(before(totals, "total"), ["platform", "week"], "left")
+            .join(before(counts, "count"), ["platform", "week", "word"], "left")
+            .select("platform", "week", "word", "count", (F.col("count") / F.col("total")).alias("share"),
+                    (F.coalesce("previous_count", F.when(F.col("previous_total") > 0, 0)) / F.col("previous_total"))
+                    .alias("previous_share")))
+
+
 def top_words(counts: DataFrame, by: list[str], n: int = 300, min_length: int = 4) -> DataFrame:
     """The ``n`` most used words of at least ``min_length`` characters per
     group, ties by word; ``rank`` runs 1..n without ties."""

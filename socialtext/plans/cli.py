@@ -56,6 +56,18 @@ def flatten_comments(spark, src, out):
     write_lines(flatten_comments_text(spark, src), "line", f"{out}/comments_flat")
 
 
+def export_corpus(spark, src, out):
+    from socialtext.plans.documents import export_tagged_corpus
+    from socialtext.sources.sinks import write_lines
+    write_lines(export_tagged_corpus(spark, src), "line", f"{out}/tagged_corpus")
+
+
+def filtered_similarity(spark, src, out):
+    from socialtext.plans.terms import score_filtered_similarity
+    from socialtext.sources.sinks import write_grouped_json
+    write_grouped_json(score_filtered_similarity(spark, src), f"{out}/filtered_similarity", ["community"])
+
+
 def clean_posts(spark, src, out):
     from socialtext.plans.vectors import clean_tagged_posts
     from socialtext.sources.sinks import write_lines
@@ -101,23 +113,17 @@ def post_word_vectors(spark, src, out):
 def cluster_report(spark, src, out):
     from socialtext.operators.vectors import composition
     from socialtext.plans import clustering
+    from socialtext.plans.layout import tsne_layout_3d
     from socialtext.sources.sinks import write_report, write_vectors
     curve = clustering.kmeans_elbow_curve(spark, src)
-    # The cost curve grows by one k,cost line per k.
-    for row in curve.orderBy("k").collect():
-        write_report(spark.createDataFrame([(row["k"], row["cost"])], "k int, cost double"),
-                     f"{out}/cost_curve", mode="append")
+    write_report(curve.select("k", "cost").orderBy("k"), f"{out}/cost_curve")
     labelled = clustering.cluster_report(spark, src).persist()
     write_report(composition(labelled, "cluster"), f"{out}/composition", header=True)
     vectors = clustering.imputed_vectors(spark, src).join(labelled.drop("platform"),
                                                           ["file_name", "line_no"])
     write_vectors(vectors, "vector", f"{out}/clustered_vectors", label="cluster", label_last=True)
-    try:
-        from socialtext.plans.layout import tsne_layout_3d
-        layout = tsne_layout_3d(spark, src)
-        write_vectors(layout.orderBy("file_name", "line_no"), "coords", f"{out}/layout_3d", sep="   ")
-    except ImportError:
-        pass
+    layout = tsne_layout_3d(spark, src)
+    write_vectors(layout.orderBy("file_name", "line_no"), "coords", f"{out}/layout_3d", sep="   ")
     labelled.unpersist()
 
 
@@ -156,6 +162,7 @@ def comment_upserts(spark, src, out):
 
 JOBS = {
     "similarity": similarity, "keywords": keywords, "word-frequencies": word_frequencies,
+    "export-corpus": export_corpus, "filtered-similarity": filtered_similarity,
     "score-report": score_report, "flatten-comments": flatten_comments,
     "clean-posts": clean_posts, "collect-posts": collect_posts, "embed-corpus": embed_corpus,
     "train-test": train_test, "post-word-vectors": post_word_vectors,

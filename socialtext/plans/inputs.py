@@ -24,9 +24,9 @@ class TextInputs:
     cleaned: DataFrame      # cleaned, tokenised current comments
     raw_comments: DataFrame  # every crawl of every comment
 
-    def corpus(self, top_n: int = 25, term_fn=None) -> CommunityCorpus:
+    def corpus(self, top_n: int = 25, term_fn=None, above: int | None = None) -> CommunityCorpus:
         """Per-community TF-IDF inputs: all posts plus each community's kept
-        top comments.
+        top comments, of those that score over ``above`` if it is given.
 
         The ranking needs only ids, communities, scores and crawl times, so
         it runs on that narrow projection; bodies are fetched and cleaned
@@ -34,6 +34,8 @@ class TextInputs:
         """
         narrow = latest_versions(self.raw_comments.select("id", "subreddit_name", "score",
                                                           "crawled_at"))
+        if above is not None:
+            narrow = narrow.where(F.col("score") > above)
         top = broadcast_if_small(top_comments(narrow, top_n).select(
             "community", F.col("comment_id").alias("id")))
         bodies = latest_versions(self.raw_comments.join(top.select("id"), "id", "left_semi"))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialtext.operators import stats, words
+from socialtext.functions.text import tokenize_lower
+from socialtext.operators.corpus import clean_comment_bodies
 from socialtext.operators.versions import latest_versions
-from socialtext.plans.inputs import current_comments, load_text_inputs
+from socialtext.plans.inputs import current_comments, load_stop_words, load_text_inputs
 from socialtext.plans.shared_sql import (CLEAN_COMMENTS_CTE, CURRENT_COMMENTS_CTE,
                                          PARSED_POSTS_CTE, STOP_WORDS_CTE, with_ctes)
+from socialtext.plans.topic_posts import SEARCH_CTE, search_topic_posts
 from socialtext.sources.tables import read_table
 
 
@@ -85,6 +88,37 @@ UNION ALL SELECT col, 'min', min FROM s
 UNION ALL SELECT col, 'max', max FROM s"""
 
 
+def weekly_word_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each platform's words by week, with their share of all words then and the week before."""
+    stop = load_stop_words(spark, root)
+    posts = search_topic_posts(spark, root).select(
+        F.lit("Twitter").alias("platform"), F.to_date("created_at").alias("day"),
+        tokenize_lower(F.col("full_text"), stop).alias("tokens"))
+    comments = clean_comment_bodies(current_comments(spark, root, "subreddit_name", "score", "body", "created_utc"),
+                                    stop, keep=("created_utc",)).select(
+        F.lit("reddit").alias("platform"), F.to_date(F.timestamp_seconds("created_utc")).alias("day"), "tokens")
+    return words.weekly_trends(posts.unionByName(comments))
+
+
+WEEKLY_WORD_TRENDS_SQL = with_ctes(STOP_WORDS_CTE, CURRENT_COMMENTS_CTE, CLEAN_COMMENTS_CTE, SEARCH_CTE.strip(), r"""
+said AS (
+  SELECT 'reddit' AS platform, date_trunc('week', make_timestamp((created_utc * 1000000)::BIGINT))::DATE AS week,
+         unnest(tokens) AS word FROM clean_comments
+  UNION ALL
+  SELECT 'Twitter', date_trunc('week', created_at::TIMESTAMP)::DATE,
+         unnest(list_filter(regexp_split_to_array(lower(full_text), '[ 	
+]+'),
+                            lambda x: x <> '' AND NOT list_contains(sw, x))) FROM topic, stop_set
+),
+counted AS (SELECT platform, week, word, count(*) AS count FROM said GROUP BY ALL),
+totals AS (SELECT platform, week, sum(count) AS total FROM counted GROUP BY ALL)""", select="""
+SELECT c.platform, c.week, c.word, c.count, c.count / t.total AS share,
+       CASE WHEN b.total IS NOT NULL THEN coalesce(p.count, 0) / b.total END AS previous_share
+FROM counted c JOIN totals t USING (platform, week)
+LEFT JOIN totals b ON b.platform = c.platform AND b.week = c.week - 7
+LEFT JOIN counted p ON p.platform = c.platform AND p.week = c.week - 7 AND p.word = c.word""")
+
+
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned comment words per community and post words per platform tag."""
     t = load_text_inputs(spark, root)

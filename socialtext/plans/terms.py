@@ -38,6 +38,21 @@ CROSS_PLATFORM_SIMILARITY_SQL = with_ctes(*_WEIGHT_CTES, SIMILARITY_CTE, select=
 SELECT community, post_id, comment_id, similarity FROM similarity""")
 
 
+def score_filtered_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """The similarity job on well-received comments: only those scoring above
+    10 compete for a community's places."""
+    return tfidf.cosine_pairs(load_text_inputs(spark, root).corpus(above=10))
+
+
+SCORE_FILTERED_SIMILARITY_SQL = with_ctes(
+    STOP_WORDS_CTE, """
+current_comments AS (
+  SELECT * FROM (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY crawled_at DESC) = 1)
+  WHERE score > 10
+)""", *_WEIGHT_CTES[2:], SIMILARITY_CTE, select="""
+SELECT community, post_id, comment_id, similarity FROM similarity""")
+
+
 def document_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Each document's highest-weighted term in each community's fit."""
     return kw.top_terms(community_tfidf_weights(spark, root))

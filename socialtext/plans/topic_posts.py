@@ -14,7 +14,7 @@ def search_topic_posts(spark: SparkSession, root: str) -> DataFrame:
     return ops.search_posts(read_table(spark, root, "posts"))
 
 
-_SEARCH_CTE = r"""
+SEARCH_CTE = r"""
 firsts AS (
   SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id) = 1
 ),
@@ -24,7 +24,7 @@ topic AS (
     AND regexp_matches(lower(full_text), '#harborlights2([^\p{L}\p{N}_]|$)')
 )"""
 
-SEARCH_TOPIC_POSTS_SQL = "WITH" + _SEARCH_CTE + "\nSELECT * FROM topic"
+SEARCH_TOPIC_POSTS_SQL = "WITH" + SEARCH_CTE + "\nSELECT * FROM topic"
 
 
 def topic_post_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def topic_post_pages(spark: SparkSession, root: str) -> DataFrame:
     return ops.cursor_pages(search_topic_posts(spark, root), 100, 20_000)
 
 
-TOPIC_POST_PAGES_SQL = "WITH" + _SEARCH_CTE + """,
+TOPIC_POST_PAGES_SQL = "WITH" + SEARCH_CTE + """,
 paged AS (
   SELECT id, CAST((row_number() OVER (ORDER BY id DESC) - 1) // 100 + 1 AS INTEGER) AS page
   FROM topic ORDER BY id DESC LIMIT 20000

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from socialtext.operators import vectors as ops
 from socialtext.sources import tagged_lines as tagged
@@ -34,6 +35,21 @@ parsed AS (
 READ_VECTOR_LINES_SQL = "WITH" + _PARSE_VECTORS_CTE + "\nSELECT * FROM parsed"
 
 
+def read_matrix_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The unlabelled vectors written with three spaces between values, and read back."""
+    bare = vl.relabel_vector_lines(read_table(spark, root, "vector_lines"))
+    return vl.read_matrix_lines(bare.select("file_name", "line_no", F.replace("bare", F.lit(","), F.lit("   ")).alias("value")))
+
+
+READ_MATRIX_LINES_SQL = r"""
+SELECT file_name, line_no, list_transform(list_transform(
+         string_split(replace(substr(value, instr(value, ',') + 1), ',', '   '), '   '),
+         lambda x: regexp_replace(x, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')),
+         lambda x: CASE WHEN regexp_full_match(x, '[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+                        THEN x::DOUBLE END) AS vector
+FROM vector_lines WHERE contains(value, ',')"""
+
+
 def invalid_vector_lines(spark: SparkSession, root: str) -> DataFrame:
     """Vector lines that are not a tag and 50 numbers."""
     return vl.invalid_vector_lines(read_vector_lines(spark, root), 50)

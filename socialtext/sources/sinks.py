@@ -1,8 +1,7 @@
 """Writers for the formats the jobs exchange.
 
 Every writer overwrites its target, so re-running a job replaces its output
-instead of appending to it; the cost curve is the one report meant to grow,
-and it is appended explicitly.
+instead of appending to it.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ def write_lines(df: DataFrame, line: Column | str, path: str, line_sep: str = "\
     out.write.mode("overwrite").option("lineSep", line_sep).text(path)
 
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
+def write_report(df: DataFrame, path: str, header: bool = False) -> None:
     """A small delimited report as a single file (for tables of bounded size)."""
-    df.coalesce(1).write.mode(mode).option("header", header).csv(path)
+    df.coalesce(1).write.mode("overwrite").option("header", header).csv(path)
 
 
 def vector_text(vector: Column, sep: str = ",") -> Column:

@@ -29,6 +29,13 @@ def read_vector_lines(lines: DataFrame) -> DataFrame:
                         F.size(F.filter("vector", lambda x: x.isNull())).cast("int")))
 
 
+def read_matrix_lines(lines: DataFrame, separator: str = "   ") -> DataFrame:
+    """Components of unlabelled matrix lines, split at each separator from the
+    left; fields that are no finite number are null, empty lines are kept."""
+    fields = F.split("value", separator, -1)
+    return lines.select("file_name", "line_no", F.transform(fields, finite_number).alias("vector"))
+
+
 def invalid_vector_lines(vectors: DataFrame, dims: int = 50) -> DataFrame:
     """Lines whose length is not ``dims`` or that have a missing component."""
     n = F.size("vector")
