@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from socialtext.session import build_session
 
 
-def similarity(spark, src, out):
+def similarity(spark, src, out, exclude=()):
     from socialtext.plans.terms import cross_platform_similarity
+    from socialtext.sources.archive import exclude_groups
     from socialtext.sources.sinks import write_grouped_json
-    write_grouped_json(cross_platform_similarity(spark, src), f"{out}/similarity", ["community"])
+    # Communities are fitted apart, so leaving some out changes no other.
+    pairs = exclude_groups(cross_platform_similarity(spark, src), exclude)
+    write_grouped_json(pairs, f"{out}/similarity", ["community"])
 
 
 def keywords(spark, src, out):
@@ -158,6 +161,7 @@ def ingest_threads(spark, src, out, seen=None):
 def comment_upserts(spark, src, out):
     from socialtext.streaming import ingest
     ingest.stream_comment_upserts(spark, src, f"{out}/log", f"{out}/checkpoint")
+    ingest.current_comments_view(spark, f"{out}/log").write.mode("overwrite").parquet(f"{out}/current")
 
 
 JOBS = {
@@ -178,11 +182,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="folder of raw tables, or a landing folder for ingest jobs")
     parser.add_argument("output", help="folder the job writes")
     parser.add_argument("--seen", help="raw-table folder whose submissions count as archived")
+    parser.add_argument("--exclude", action="append", default=[], metavar="COMMUNITY",
+                        help="community that the similarity job leaves out; may be repeated")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark: SparkSession = build_session(f"socialtext-{args.job}", master=args.master)
     if args.job == "ingest-threads":
         JOBS[args.job](spark, args.input, args.output, args.seen)
+    elif args.job == "similarity":
+        similarity(spark, args.input, args.output, args.exclude)
     else:
         JOBS[args.job](spark, args.input, args.output)
 

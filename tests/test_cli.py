@@ -4,6 +4,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from socialtext.plans import cli
 
 
@@ -19,11 +21,14 @@ def _lines(pattern):
 
 def test_similarity_and_scores(spark, sf01):
     out = tempfile.mkdtemp(prefix="cli-")
+    cli.main(["similarity", sf01, out])
+    communities = {r.community for r in spark.read.json(f"{out}/similarity").select("community").distinct().collect()}
+    first = min(communities)
+    cli.main(["similarity", sf01, out, "--exclude", first])
+    left = {r.community for r in spark.read.json(f"{out}/similarity").select("community").distinct().collect()}
+    assert left == communities - {first} and left
     for _ in range(2):
-        cli.main(["similarity", sf01, out])
         cli.main(["score-report", sf01, out])
-    communities = [d for d in os.listdir(f"{out}/similarity") if d.startswith("community=")]
-    assert communities
     rows = _lines(f"{out}/similarity/**/*.json")
     assert len(rows) == spark.read.json(f"{out}/similarity").count()
     chart = spark.read.option("header", True).csv(f"{out}/score_chart")
@@ -40,3 +45,23 @@ def test_clean_posts_crlf_and_relabel(spark, sf01):
     cli.main(["relabel-vectors", sf01, out])
     labelled = _lines(f"{out}/labelled/*")
     assert labelled and all(x.rstrip(b"\n").endswith((b",Twitter", b",Reddit")) for x in labelled)
+
+
+def test_current_comments_are_merged_once(spark, sf01):
+    out, landing = tempfile.mkdtemp(prefix="cli-"), tempfile.mkdtemp(prefix="landing-")
+    comments = spark.read.parquet(f"{sf01}/comments.parquet")
+    comments.write.parquet(f"{landing}/day=1")
+    for _ in range(2):
+        cli.main(["comment-upserts", landing, out])
+        assert spark.read.parquet(f"{out}/current").count() == comments.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("job,folder", [
+    ("export-corpus", "tagged_corpus"), ("flatten-comments", "comments_flat"), ("collect-posts", "topic_posts"),
+    ("train-test", "train"), ("validate-lines", "post_line_quarantine")])
+def test_jobs_replace_their_output(spark, sf01, job, folder):
+    out, sizes = tempfile.mkdtemp(prefix="cli-"), []
+    for _ in range(2):
+        cli.main([job, sf01, out])
+        sizes.append(sum(os.path.getsize(f) for f in glob.glob(f"{out}/{folder}/part-*")))
+    assert sizes[0] == sizes[1] > 0
