@@ -1,10 +1,12 @@
 """Conversations in reply order, rebuilt from what messages quote.
 
 Lines that begin with ``>`` quote an earlier message, ``> >`` what that one
-quoted, and so on. Each line is normalised and hashed; a quoted line belongs to
-the message of the thread that first said it in its own words. So every message
-finds the one it replies to, and replies form conversations, from which the
-quotes can then be left out.
+quoted, and so on. Neighbouring lines with equally many marks form a passage.
+Its runs of a few words are hashed, wherever its lines break, so that quotes
+match which a mail program wrapped anew or which cite only a part. A quoted run
+belongs to the message of the thread that first said it in its own words. So
+every message finds the one it replies to, and replies form conversations, from
+which the quotes can then be left out.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ QUOTE = r"^\s*>[\s>]*"
 # Lines with which mail programs announce a quote, in four languages.
 ANNOUNCEMENT = r"(?i)\b(wrote|schrieb|a écrit|escribió)\b[^:]*:\s*$"
 
+#: Words in a run. Shorter quotes match if they are a whole sentence or line.
+RUN = 5
+SENTENCE_END = r"[.!?…]+(?=\s|$)|[。！？]+"
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"\r?\n")
@@ -28,9 +34,29 @@ def quote_depth(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\s", ""))
 
 
-def normalised(line: Column) -> Column:
-    """Letters and digits in lower case, with one space between words: what survives re-wrapping and markup."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"[^\p{L}\p{M}\p{N}]+", " "))
+def normalised(text: Column, between: str = " ") -> Column:
+    """Letters and digits in lower case, with ``between`` between words: what survives markup."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", between))
+
+
+def passages(text: Column) -> Column:
+    """Runs of lines with equally many quote marks; each line is its marks, ``\\x01`` and the rest, and ends in ``\\x02``."""
+    marked = F.transform(_lines(F.translate(text, "\x01\x02", "  ")), lambda line: F.concat(
+        F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\s", ""), F.lit("\x01"), F.regexp_replace(line, QUOTE, "")))
+    return F.split(F.regexp_replace(F.concat_ws("\n", marked), r"(?m)^(>*+)(\x01[^\n]*+)\n(?=\1\x01)", "$1$2\x02"), "\n")
+
+
+def said_in(passage: Column) -> Column:
+    """Hashes of what a passage says: its runs of words (``run`` is true), and its sentences and lines."""
+    lines = F.regexp_replace(passage, r"(^|\x02)>*+\x01", "\x02")
+    whole = F.array_union(F.split(lines, "\x02"), F.split(F.translate(lines, "\x02", " "), SENTENCE_END))
+    whole = F.filter(F.transform(whole, lambda part: normalised(part, "")), lambda part: part != "")
+    # Bound to a name, the words are split once and not for every run.
+    runs = F.transform(F.array(F.split(normalised(lines), " ")), lambda words: F.transform(
+        F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - (RUN - 1), F.lit(1))), lambda k: k + (RUN - 1) <= F.size(words)),
+        lambda k: F.struct(F.lit(True).alias("run"), F.xxhash64(F.slice(words, k, RUN)).alias("hash"))))
+    return F.concat(F.flatten(runs), F.transform(whole, lambda part: F.struct(
+        F.lit(False).alias("run"), F.xxhash64(part).alias("hash"))))
 
 
 def own_text(text: Column) -> Column:
@@ -44,16 +70,18 @@ def own_text(text: Column) -> Column:
 def replies(messages: DataFrame) -> DataFrame:
     """Which message each message replies to: ``thread``, ``turn`` and ``reply_to``.
 
-    Of the quotes with the fewest marks whose origin is found, the latest
-    origin counts. Messages without such a quote are left out.
+    Of the quotes with the fewest marks whose origin is found, runs of words
+    count before short sentences and lines, and then the latest origin counts.
+    Messages without such a quote are left out.
     """
-    lines = (messages.select("thread", "turn", F.explode(_lines(F.col("text"))).alias("line"))
-             .select("thread", "turn", quote_depth(F.col("line")).alias("depth"), normalised(F.col("line")).alias("said"))
-             .where("said != ''").select("thread", "turn", "depth", F.xxhash64("said").alias("said")))
-    lines = saved(lines, "message-lines")
-    origins = lines.where("depth = 0").groupBy("thread", "said").agg(F.min("turn").alias("origin"))
-    return (lines.where("depth > 0").distinct().join(origins, ["thread", "said"]).where("origin < turn")
-            .groupBy("thread", "turn").agg(F.max(F.struct((-F.col("depth")).alias("d"), "origin")).alias("best"))
+    said = (messages.select("thread", "turn", F.explode(passages(F.col("text"))).alias("passage"))
+            .select("thread", "turn", quote_depth(F.col("passage")).alias("depth"),
+                    F.explode(said_in(F.col("passage"))).alias("said")))
+    said = saved(said.distinct(), "said")
+    origins = said.where("depth = 0").groupBy("thread", "said").agg(F.min("turn").alias("origin"))
+    return (said.where("depth > 0").join(origins, ["thread", "said"]).where("origin < turn")
+            .groupBy("thread", "turn")
+            .agg(F.max(F.struct((-F.col("depth")).alias("d"), "said.run", "origin")).alias("best"))
             .select("thread", "turn", F.col("best.origin").alias("reply_to")))
 
 

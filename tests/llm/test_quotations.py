@@ -25,6 +25,22 @@ def test_a_thread_with_nested_quotes(spark):
         (2, 2, None, 0, "Something else.\nWho has the key?"), (2, 4, 2, 1, "I do."), (5, 5, None, 0, "Hello")]
 
 
+def test_wrapped_and_partial_quotes(spark):
+    thread = [
+        "The old bridge carried its first cars again on Monday. Workers replaced forty beams! The town paid half of it.",
+        "Nobody told me about any of this.\nWhere can I read more about the works\nand about what they cost us?",
+        "> The old bridge carried its first\n> cars again on Monday. Workers\n> replaced forty beams!\nGood.",
+        "> Workers replaced forty beams!\nOnly forty?",
+        "> > The old bridge carried\n> > its first cars again on\n> > Monday.\n> Good.\nIndeed.",
+        "> read more about the\n> works and about\nIn the paper.",
+        "> ... town paid half of it.\nToo much.",
+    ]
+    rows = [(1, k, "user", t, None) for k, t in enumerate(thread)]
+    got = {r.turn: (r.reply_to, r.text) for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: (None, thread[0]), 1: (None, thread[1]), 2: (0, "Good."), 3: (0, "Only forty?"), 4: (2, "Indeed."),
+                   5: (1, "In the paper."), 6: (0, "Too much.")}
+
+
 def test_random_threads_are_recovered(spark):
     """Each message quotes its parent with all that one quoted; long chains and one large thread."""
     pick, rows, want = random.Random(1), [], {}
