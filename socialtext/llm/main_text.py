@@ -35,21 +35,35 @@ ENDED_BY_NEXT = set("dd dt li option p td th tr".split())
 # Elements that hold no text of an article.
 NEVER_TEXT = set("""aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object
 script select style svg template textarea title video""".split())
-# Words in class, id and role that mark menus, notices, adverts and reader comments.
+# Words in class, id and role names that mark menus, notices, adverts and reader comments.
 MARKS = set("""ad ads advert advertisement advertising advertorial adverts alert banner breadcrumb breadcrumbs
-byline-share comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
 discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification pager
 pagination popup promo promoted promotion recommended related replies respond search share sharing sidebar signup
 sitenav skip social sponsor sponsored subscribe toolbar topbar widget""".split())
+# Words that such names add to a mark. Any other word gives a name another sense: "has-comments", "market-share".
+PARTS = set("""actions area article articles aside bar block blocks blog body bottom box btn button buttons byline card
+center close col column component container content desktop display element entry facebook feed field fixed form
+global google grid group head header heading holder horizontal icon icons id image img inline inner input item items js
+latest law layout left level link links list lists main message middle mobile module news outer overlay page panel
+placeholder policy popular post posts primary rail reader readers recent region right root row secondary section site
+sites slot small space sticky stories story sub submit tag tags text thread title toggle tools top twitter ul unit user
+vertical video view web wp wrap wrapper zone""".split())
+# The id of a heading or paragraph is made from what it says.
+NAMED_BY_TEXT = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre table td th tr".split())
 # Elements that readers' comments may use for themselves, but that menus and adverts never contain.
 ARTICLE = {"article", "main"}
 COMMENT_MARKS = {"comment", "comments", "commentlist", "discussion", "disqus", "replies", "respond"}
-# A wrapper's class may say that the page has, or lacks, one of the marked parts.
-ABOUT_OTHERS = {"has", "no", "with", "without"}
 
 Weights = dict[tuple[str, str], float]
 
 
+def marks_in(names: list[str]) -> set[str]:
+    """The marks among names that consist of nothing but marks and words for parts of a page."""
+    words = [set(re.findall(r"[^\W\d_]+", name)) for name in names]
+    return {mark for name in words if name <= MARKS | PARTS for mark in name & MARKS}
+
+
 @dataclass
 class Block:
     """A line of text, with the words and tags that came up to its end."""
@@ -71,6 +85,7 @@ class Blocks(HTMLParser):
         self.left_out = 0
         self.within = Counter()
         self.found: set[str] = set()
+        self.has_post = False
         self.blocks = [Block()]
         self.feed(html)
         self.close()
@@ -81,17 +96,29 @@ class Blocks(HTMLParser):
         self.blocks[-1].inside = {t for t in ARTICLE if self.within[t]}
 
     def _why_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        if tag in ("html", "body", "main"):
+            return ""
         values = dict(attrs)
-        marks = set(re.findall(r"[a-z]+", " ".join(
-            values.get(k) or "" for k in ("class", "id", "role")).lower()))
-        if marks & COMMENT_MARKS and tag not in ("html", "body", "main"):
+        styles, names = ((" ".join(values.get(k) or "" for k in keys)).lower().split() for keys in (("class", "role"), ("id",)))
+        in_article = any(self.within[t] for t in ARTICLE)
+        if in_article:
+            # Studies have a section of this name.
+            styles, names = ([n for n in some if n != "discussion"] for some in (styles, names))
+        named = set() if tag in NAMED_BY_TEXT else marks_in(names)
+        if tag == "section" and in_article:
+            named &= COMMENT_MARKS
+        marks = marks_in(styles) | named
+        if tag == "article":
+            # Comments follow the article they are about; without one, they are what the page has to say.
+            comment = bool(marks & COMMENT_MARKS)
+            self.has_post |= not comment
+            return "comments" if comment and self.has_post else ""
+        if marks & COMMENT_MARKS:
             return "comments"
-        if tag in ("html", "body", *ARTICLE):
-            return ""
         if tag in NEVER_TEXT or tag == "header" and not self.within["article"]:
             return "part"
         hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style") or "")
-        return "part" if hidden or marks & MARKS and not marks & ABOUT_OTHERS else ""
+        return "part" if hidden or marks else ""
 
     def _pop(self) -> None:
         tag, why = self.open.pop()

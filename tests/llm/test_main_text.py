@@ -20,6 +20,17 @@ of text.</p><div class="ad-slot">Buy now</div><p>Second &amp; last, 3 &lt; 4 &am
 <p>Some words that tell a story to whoever reads them.</p><p>And an end.</p><div><a href=4>Four</a></div>""",
         "Head line\nSome words that tell a story to whoever reads them.\nAnd an end."),
     "a form around the whole page": ("<form id=f><div class=menu><a href=/>m</a></div><article><p>Von.</p></form>", "Von."),
+    "an article whose classes speak of comments": (
+        """<article class="post has-comments comments-open"><h1>Title</h1><p>All of the text.</p>
+<div class="post-comments"><p>Nice text.</p></div><article class="comment"><p>I agree.</p></article></article>""",
+        "Title\nAll of the text."),
+    "parts of an article named after their subject": (
+        """<article><h2 id="how-to-search">How to search</h2><p id="market-share">Half of the market.</p>
+<div class="ad-slot no-print">Buy now</div><h2 id="cookies">Cookies</h2><div id="related-work">Others tried it too.</div>
+<section id="discussion"><p>What the numbers mean.</p></section><section id="comments"><p>Nice.</p></section></article>""",
+        "How to search\nHalf of the market.\nCookies\nOthers tried it too.\nWhat the numbers mean."),
+    "only comments": ("<article class=comment><p>One of us.</p></article><article class=comment><p>And me.</p></article>",
+                      "One of us.\nAnd me."),
     "no tags": ("just text", "just text"),
     "broken": ("<p>a<b>b</i><p>c</div>&bogus; &#0;d", "ab\nc&bogus; �d"),
     "no text": ("<html><body><script>x</script></body></html>", ""),
