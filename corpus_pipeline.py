@@ -26,9 +26,14 @@ def _without(docs: DataFrame, leaving: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without any letters go."""
-    best = language.predicted(F.col("text"), language.learned(docs))
-    return docs.where(best["lang"] != language.UNDETERMINED)
+    """Documents whose language can be told; those without any letters go.
+
+    If no document is labelled with a language, every text with a letter stays.
+    """
+    sample = {lang: text for lang, text in language.learned(docs).items() if lang != language.UNDETERMINED}
+    if not sample:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.predicted(F.col("text"), sample)["lang"] != language.UNDETERMINED)
 
 
 def one_of_equals(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
