@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
+from operator import ne
 
 import pyarrow as pa
 import xxhash
@@ -30,6 +31,8 @@ GRAM_LENGTHS = ((2, 3, 4), (5, 6), (7, 8))
 COMMON_SHARE = 1e-5
 #: A list of more words is dealt out over several tasks.
 LIST_WORDS = 5_000
+#: Words of a shorter list are compared pair by pair.
+FEW_WORDS = 16
 #: Counts that a task holds before it hands them on.
 HELD_COUNTS = 200_000
 #: Longer words are compared pair by pair within a list, not by what is left without a letter.
@@ -109,16 +112,15 @@ def _grams(word: str, longest: int, common: dict[str, int]) -> list[tuple[int, s
     return found
 
 
-def _rarest(word: str, longest: int, common: dict[str, int]) -> list[tuple[str, int]]:
-    """The grams, with places, of which a word one edit away shares at least one."""
+def _rarest(word: str, longest: int, common: dict[str, int]) -> list[tuple[int, str, int]]:
+    """The grams of which a word one edit away shares at least one.
+
+    One gram begins at each letter, so an edit lies in no more grams than the
+    longest of them has letters.
+    """
     grams = _grams(f"{word}$", longest, common)
-    steps = Counter(start for *_, start in grams)
-    steps.subtract(start + len(gram) for _, gram, start in grams)
-    across = touched = 0
-    for place in sorted(steps):
-        across += steps[place]
-        touched = max(touched, across)
-    return [(gram, start) for _, gram, start in sorted(grams)[:touched + 1]]
+    touched = max(len(gram) for _, gram, _ in grams)
+    return sorted(grams)[:touched + 1]
 
 
 def gram_keys(word: str, common: dict[str, int]) -> Iterator[tuple[int, bool]]:
@@ -127,34 +129,40 @@ def gram_keys(word: str, common: dict[str, int]) -> Iterator[tuple[int, bool]]:
     Lists are kept by word length, and grams are at most half as long as the
     words of the list, so that the rare ones lie on either side of an edit.
     """
-    def key(length: int, gram: str, start: int) -> int:
-        return xxhash.xxh64_intdigest(f"{length} {start} {gram}") - (1 << 63)
-
-    size = len(word)
-    for gram, start in _rarest(word, longest := max(2, min((size + 1) // 2, GRAM_LENGTHS[-1][-1])), common):
-        yield key(size, gram, start), False
-    longest = max(2, min(size // 2, longest))
-    yield from {(key(size - 1, gram, at), True) for gram, start in _rarest(word, longest, common) for at in (start - 1, start)}
-
-
-def _near(members: list[tuple[str, int]], shorter: list[tuple[str, int]]) -> Iterator[tuple]:
-    """Pairs among ``shorter`` with one letter replaced, and pairs with one of ``members`` that has a letter more."""
-    counts = dict(shorter)
+    digest, size = xxhash.xxh64_intdigest, len(word)
+    for _, gram, start in _rarest(word, max(2, min((size + 1) // 2, GRAM_LENGTHS[-1][-1])), common):
+        yield digest(gram, size << 32 | start) - (1 << 63), False
+    for _, gram, start in _rarest(word, max(2, min(size // 2, GRAM_LENGTHS[-1][-1])), common):
+        yield digest(gram, size - 1 << 32 | start) - (1 << 63), True
+        if start:
+            yield digest(gram, size - 1 << 32 | start - 1) - (1 << 63), True
+
+
+def _replaced(words: list[str]) -> Iterator[tuple[str, str]]:
+    """Pairs of words with one letter replaced; those of a long list are found by what is left without that letter."""
+    if len(words) <= FEW_WORDS:
+        yield from ((a, b) for a, b in combinations(words, 2) if len(a) == len(b) and sum(map(ne, a, b)) == 1)
+        return
     without: dict[tuple[int, str], list[str]] = defaultdict(list)
-    for word in counts:
-        if len(word) <= LONG_WORD:
-            for k in range(len(word)):
-                without[k, word[:k] + word[k + 1:]].append(word)
+    for word in words:
+        for k in range(len(word)):
+            without[k, word[:k] + word[k + 1:]].append(word)
     for same in without.values():
-        for a, b in combinations(same, 2):
-            yield a, counts[a], b, counts[b]
-    for word, n in members:
+        yield from combinations(same, 2)
+
+
+def _near(longer: list[tuple[str, int]], words: list[tuple[str, int]]) -> Iterator[tuple]:
+    """Pairs among ``words`` with one letter replaced, and pairs with one of ``longer`` that has a letter more."""
+    counts = dict(words)
+    for a, b in _replaced([word for word in counts if len(word) <= LONG_WORD]):
+        yield a, counts[a], b, counts[b]
+    for word, n in longer:
         if len(word) <= LONG_WORD:
-            for other in {word[:k] + word[k + 1:] for k in range(len(word))} & counts.keys():
+            for other in counts.keys() & {word[:k] + word[k + 1:] for k in range(len(word))}:
                 yield other, counts[other], word, n
     long = [x for x in counts.items() if len(x[0]) >= LONG_WORD]
     for k, (a, n) in enumerate(long):
-        for b, m in long[k + 1:] + [x for x in members if len(x[0]) > LONG_WORD]:
+        for b, m in long[k + 1:] + [x for x in longer if len(x[0]) > LONG_WORD]:
             if max(len(a), len(b)) > LONG_WORD and within(a, b, 1):
                 yield a, n, b, m
 
