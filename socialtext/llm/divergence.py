@@ -10,6 +10,7 @@ term may get through where its bit is taken; the last count is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -31,7 +32,7 @@ LEVELS = (4, 8)
 BITS = 1 << 26
 BLOCK_BITS = 1 << 15
 #: Counts that a task holds before it hands them on.
-HELD_COUNTS = 200_000
+HELD_COUNTS = 400_000
 #: Sources of a language that are compared with all others at once.
 SOURCES = 1_000
 CELLS = 1 << 20
@@ -45,14 +46,25 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_TERMS).split()
 
 
-def _slot(lang: str, beginning: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang.encode("utf-8", "replace") + b" " + beginning) % BITS
+class _Left(dict):
+    """Whether a beginning of the level before is among those left; each is looked up once."""
 
+    def __init__(self, lang: str, bits: bytes | None) -> None:
+        super().__init__()
+        self.seed, self.bits = zlib.crc32(lang.encode("utf-8", "replace")), bits
 
-def _passes(left: bytes | None, lang: str, beginning: bytes) -> bool:
-    """Whether a beginning of the level before may be among those left."""
-    slot = 0 if left is None else _slot(lang, beginning)
-    return left is None or left[slot >> 3] >> (slot & 7) & 1 == 1
+    def slot(self, beginning: bytes) -> int:
+        return xxhash.xxh64_intdigest(beginning, self.seed) % BITS
+
+    def __missing__(self, beginning: bytes) -> bool:
+        slot = 0 if self.bits is None else self.slot(beginning)
+        found = self[beginning] = self.bits is None or self.bits[slot >> 3] >> (slot & 7) & 1 == 1
+        return found
+
+
+def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str | None]]:
@@ -66,18 +78,18 @@ def _beginnings_left(docs: DataFrame, left: bytes | None, before: int, width: in
     known = docs.sparkSession.sparkContext.broadcast(left)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, bytes], int] = {}
+        held: dict[str, tuple[_Left, Counter]] = {}
 
         def rows() -> pa.RecordBatch:
-            langs, found = zip(*held) if held else ((), ())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(found, pa.binary()), pa.array(map(_slot, langs, found), pa.int64()),
-                 pa.array(held.values(), pa.int64())], ["lang", "beginning", "slot", "documents"])
+            found = [(lang, one, before.slot(one), n) for lang, (before, counts) in held.items() for one, n in counts.items()]
+            return _batch(found, [pa.string(), pa.binary(), pa.int64(), pa.int64()], ["lang", "beginning", "slot", "documents"])
 
         for lang, _, text in _rows(batches):
-            for one in {term[:width] for term in set(terms(text)) if _passes(known.value, lang, term[:before])}:
-                held[lang, one] = held.get((lang, one), 0) + 1
-            if len(held) > HELD_COUNTS:
+            if lang not in held:
+                held[lang] = _Left(lang, known.value), Counter()
+            passes, counts = held[lang]
+            counts.update({term[:width] for term in set(terms(text)) if passes[term[:before]]})
+            if len(counts) + len(passes) > HELD_COUNTS:
                 yield rows()
                 held.clear()
         yield rows()
@@ -107,24 +119,31 @@ def kept_terms(docs: DataFrame, least: int = 3, levels: tuple[int, ...] = LEVELS
     known = docs.sparkSession.sparkContext.broadcast(left)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str, bytes], list[int]] = {}
+        passes: dict[str, _Left] = {}
+        held: dict[tuple[str, str], dict[bytes, list[int]]] = {}
+        size = 0
 
         def rows() -> pa.RecordBatch:
-            columns = list(zip(*((*key, *counts) for key, counts in held.items()))) or [()] * 5
-            types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)],
-                                              ["lang", "source", "term", "n", "documents"])
+            found = [(*group, term, *counts) for group, own in held.items() for term, counts in own.items()]
+            return _batch(found, [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()],
+                          ["lang", "source", "term", "n", "documents"])
 
         for lang, source, text in _rows(batches):
+            left_of = passes.setdefault(lang, _Left(lang, known.value))
+            own = held.setdefault((lang, source), {})
+            size -= len(own) + len(left_of)
             for term, n in Counter(terms(text)).items():
-                if (counts := held.get((lang, source, term))) is not None:
+                if counts := own.get(term):
                     counts[0] += n
                     counts[1] += 1
-                elif _passes(known.value, lang, term[:before]):
-                    held[lang, source, term] = [n, 1]
-            if len(held) > HELD_COUNTS:
+                elif left_of[term[:before]]:
+                    own[term] = [n, 1]
+            size += len(own) + len(left_of)
+            if size > HELD_COUNTS:
                 yield rows()
                 held.clear()
+                passes.clear()
+                size = 0
         yield rows()
 
     return (docs.mapInArrow(count, "lang string, source string, term binary, n long, documents long")

@@ -103,8 +103,8 @@ def sources(line: DataFrame, weights: tuple[float, ...], share: float, most: flo
     found = []
     for (name, size), target in zip(sizes, wanted):
         length = max(1, min(longest, size // LEAST_BLOCKS))
-        found.append(Source(name, size, float(target), length, round(target / length)))
-    return [Source(x.name, x.size, x.target, x.length, min(x.draws, int(most * x.blocks))) for x in found]
+        found.append(Source(name, size, float(target), length, round(target / max(size, 1) * -(-size // length))))
+    return found
 
 
 def _permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:

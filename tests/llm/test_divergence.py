@@ -52,11 +52,12 @@ def test_matches_a_count_of_all_terms(spark, monkeypatch, sources, held):
 
 
 def test_levels_leave_out_rare_beginnings(spark):
-    docs = spark.createDataFrame([("en", "a", f"common{k % 2} rare{k}") for k in range(8)], "lang string, source string, text string")
-    left = d._beginnings_left(docs, None, 0, 4, 3)
-    assert d._passes(left, "en", b"comm") and d._passes(left, "en", b"rare") and not d._passes(left, "de", b"comm")
-    left = d._beginnings_left(spark.createDataFrame([("en", "a", f"common rare{'abcdefgh'[k]}") for k in range(8)], docs.schema), left, 4, 8, 3)
-    assert d._passes(left, "en", b"common") and not d._passes(left, "en", b"rarea")
+    docs = spark.createDataFrame([("en", "a", f"common rare{'abcdefgh'[k]}") for k in range(8)], "lang string, source string, text string")
+    bits = d._beginnings_left(docs, None, 0, 4, 3)
+    left = d._Left("en", bits)
+    assert left[b"comm"] and left[b"rare"] and not left[b"othe"] and not d._Left("de", bits)[b"comm"]
+    left = d._Left("en", d._beginnings_left(docs, bits, 4, 8, 3))
+    assert left[b"common"] and not left[b"rarea"]
 
 
 def test_large_counts_stay_exact():
