@@ -20,20 +20,19 @@ def clean_comment_bodies(current: DataFrame, stop: Iterable[str],
     ``normalized`` replaces every run of other characters by one space;
     ``tokens`` is its lower case split on spaces without stop words, order and
     repeats kept. Comments whose normalized text is empty are left out.
-    Extra ``keep`` columns of ``current`` are carried along.
+    Extra ``keep`` columns of ``current`` are carried along, and the community
+    and score if it has them.
     """
     stop = sorted(set(stop))
     normalized = normalize_text("body")
+    known = [F.col(c).alias(name) for c, name in (("subreddit_name", "community"), ("score", "score")) if c in current.columns]
     tokens = F.filter(split_ws(F.lower(F.col("normalized"))), lambda x: ~x.isin(stop)) \
         if stop else split_ws(F.lower(F.col("normalized")))
     return (current
             .filter(~F.col("body").isin(list(deleted)))
-            .select(F.col("id").alias("comment_id"),
-                    F.col("subreddit_name").alias("community"),
-                    "score", normalized.alias("normalized"), *keep)
+            .select(F.col("id").alias("comment_id"), *known, normalized.alias("normalized"), *keep)
             .filter(F.col("normalized") != "")
-            .select("comment_id", "community", "score", "normalized",
-                    tokens.alias("tokens"), *keep))
+            .withColumn("tokens", tokens))
 
 
 def top_comments(current: DataFrame, n: int = 25) -> DataFrame:

@@ -208,7 +208,8 @@ def cosine_pairs(corpus: CommunityCorpus) -> DataFrame:
             .join(corpus.offered(c_norms.withColumnRenamed("doc_ref", "comment_ref")
                               .withColumnRenamed("norm", "cn")), ["community", "comment_ref"])
             .select("community", F.col("post_ref").alias("post_id"),
-                    F.col("comment_ref").alias("comment_id"), sim.alias("similarity")))
+                    F.col("comment_ref").alias("comment_id"), sim.alias("similarity"))
+            .where((F.col("pn") > 0) & (F.col("cn") > 0)))
 
 
 def _merge_zeros(n: Column) -> list[Column]:

@@ -18,7 +18,6 @@ from socialtext.sources.tables import read_table
 
 @dataclass
 class TextInputs:
-    current: DataFrame      # latest version of every comment
     stop: list[str]         # stop words
     posts: DataFrame        # parsed post lines
     cleaned: DataFrame      # cleaned, tokenised current comments
@@ -38,7 +37,8 @@ class TextInputs:
             narrow = narrow.where(F.col("score") > above)
         top = broadcast_if_small(top_comments(narrow, top_n).select(
             "community", F.col("comment_id").alias("id")))
-        bodies = latest_versions(self.raw_comments.join(top.select("id"), "id", "left_semi"))
+        bodies = latest_versions(self.raw_comments.select("id", "subreddit_name", "body", "crawled_at")
+                                 .join(top.select("id"), "id", "left_semi"))
         kept = (clean_comment_bodies(bodies, self.stop)
                 .join(top.withColumnRenamed("id", "comment_id"), ["comment_id", "community"])
                 .select("community", F.col("comment_id").alias("doc_ref"), "tokens"))
@@ -48,7 +48,11 @@ class TextInputs:
 
 
 def current_comments(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """The latest version of every comment; only the named columns are read, if any are named."""
+    """The latest version of every comment; only the named columns are read, if any are named.
+
+    A version is picked as a whole, so columns that are not named here are read
+    even if nothing uses them later.
+    """
     comments = read_table(spark, root, "comments")
     return latest_versions(comments.select("id", "crawled_at", *columns) if columns else comments)
 
@@ -57,10 +61,9 @@ def load_stop_words(spark: SparkSession, root: str) -> list[str]:
     return stop_words(read_table(spark, root, "stop_list"))
 
 
-def load_text_inputs(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> TextInputs:
-    raw = read_table(spark, root, "comments")
-    current = latest_versions(raw)
+def load_text_inputs(spark: SparkSession, root: str, *columns: str, keep: tuple[str, ...] = ()) -> TextInputs:
+    """Posts and cleaned comments; ``columns`` and ``keep`` name what is read of the comments besides id and body."""
     stop = load_stop_words(spark, root)
     posts = read_post_lines(read_table(spark, root, "post_lines"), stop)
-    cleaned = clean_comment_bodies(current, stop, keep=keep)
-    return TextInputs(current, stop, posts, cleaned, raw)
+    cleaned = clean_comment_bodies(current_comments(spark, root, "body", *columns, *keep), stop, keep=keep)
+    return TextInputs(stop, posts, cleaned, read_table(spark, root, "comments"))

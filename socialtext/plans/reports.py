@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialtext.operators import stats, words
@@ -88,15 +88,20 @@ UNION ALL SELECT col, 'min', min FROM s
 UNION ALL SELECT col, 'max', max FROM s"""
 
 
+def _utc_day(seconds: Column) -> Column:
+    """The UTC date of an epoch time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+
 def weekly_word_trends(spark: SparkSession, root: str) -> DataFrame:
     """Each platform's words by week, with their share of all words then and the week before."""
     stop = load_stop_words(spark, root)
     posts = search_topic_posts(spark, root).select(
-        F.lit("Twitter").alias("platform"), F.to_date("created_at").alias("day"),
+        F.lit("Twitter").alias("platform"), _utc_day(F.unix_seconds("created_at")).alias("day"),
         tokenize_lower(F.col("full_text"), stop).alias("tokens"))
-    comments = clean_comment_bodies(current_comments(spark, root, "subreddit_name", "score", "body", "created_utc"),
+    comments = clean_comment_bodies(current_comments(spark, root, "body", "created_utc"),
                                     stop, keep=("created_utc",)).select(
-        F.lit("reddit").alias("platform"), F.to_date(F.timestamp_seconds("created_utc")).alias("day"), "tokens")
+        F.lit("reddit").alias("platform"), _utc_day(F.col("created_utc")).alias("day"), "tokens")
     return words.weekly_trends(posts.unionByName(comments))
 
 
@@ -107,7 +112,8 @@ said AS (
   UNION ALL
   SELECT 'Twitter', date_trunc('week', created_at::TIMESTAMP)::DATE,
          unnest(list_filter(regexp_split_to_array(lower(full_text), '[ 	
-]+'),
+
+]+'),
                             lambda x: x <> '' AND NOT list_contains(sw, x))) FROM topic, stop_set
 ),
 counted AS (SELECT platform, week, word, count(*) AS count FROM said GROUP BY ALL),
@@ -121,7 +127,7 @@ LEFT JOIN counted p ON p.platform = c.platform AND p.week = c.week - 7 AND p.wor
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned comment words per community and post words per platform tag."""
-    t = load_text_inputs(spark, root)
+    t = load_text_inputs(spark, root, "subreddit_name")
     comments = words.word_counts(t.cleaned.withColumn("platform", F.lit("reddit")),
                                  ["community", "platform"])
     posts = words.word_counts(t.posts.withColumn("community", F.lit(None).cast("string")),

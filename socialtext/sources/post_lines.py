@@ -25,11 +25,12 @@ def _split_line(lines: DataFrame) -> DataFrame:
             .withColumn("_valid", F.col("_has_sep") & F.coalesce(valid, F.lit(False))))
 
 
-def read_post_lines(lines: DataFrame, stop: Iterable[str] = ()) -> DataFrame:
+def read_post_lines(lines: DataFrame, stop: Iterable[str] = (), keep: Iterable[str] = ()) -> DataFrame:
     """Parse post lines into tag, decoded items, text and lower-case tokens.
 
     ``post_id`` is ``file_name:line_no``, so identical lines stay separate
     posts. Lines that do not parse are left out (see ``invalid_post_lines``).
+    Extra ``keep`` columns of ``lines`` are carried along.
     """
     parsed = _split_line(lines).filter("_valid")
     platform = strip_ws(F.substring_index("value", ";", 1))
@@ -40,7 +41,7 @@ def read_post_lines(lines: DataFrame, stop: Iterable[str] = ()) -> DataFrame:
         platform.alias("platform"),
         F.col("_items").alias("items"),
         text.alias("text"),
-        tokenize_lower(text, stop).alias("tokens"))
+        tokenize_lower(text, stop).alias("tokens"), *keep)
 
 
 def invalid_post_lines(lines: DataFrame) -> DataFrame:

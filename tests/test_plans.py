@@ -1,10 +1,59 @@
 """What jobs read."""
 
-from socialtext.plans import documents, reports
+import re
+
+import pytest
+
+from socialtext.plans import documents, embedding_inputs, reports, terms
+
+
+def comment_columns(plan: str) -> set[str]:
+    """Columns that a plan reads of the comments, the only table with parents and links."""
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*comments\.parquet", plan)
+    assert scans
+    return {column.split("#")[0] for scan in scans for column in scan.split(",")}
+
+
+def plan_of(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_score_jobs_read_few_columns(spark, sf01):
     for job in (reports.score_report, reports.thread_score_stats, reports.describe_submission_scores,
                 documents.top_comments_per_community):
-        plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(job(spark, sf01))
         assert "score" in plan and "body" not in plan and "selftext" not in plan
+
+
+@pytest.mark.parametrize("job,extra", [
+    (documents.clean_comment_bodies, {"subreddit_name", "score"}), (documents.canonical_corpus, {"subreddit_name", "score"}),
+    (documents.flatten_comments_text, set()), (reports.word_frequencies, {"subreddit_name"}),
+    (reports.word_cloud_table, {"subreddit_name"}), (reports.contrast_platform_words, set()),
+    (reports.community_vocabulary_overlap, {"subreddit_name"}), (reports.weekly_word_trends, {"created_utc"}),
+    (terms.vocabulary_term_counts, set()), (terms.hashed_term_frequencies, set())])
+def test_text_jobs_read_only_what_they_use(spark, sf01, job, extra):
+    assert comment_columns(plan_of(job(spark, sf01))) == {"id", "crawled_at", "body"} | extra
+
+
+def test_checkpointed_jobs_read_only_what_they_use(spark, sf01, monkeypatch):
+    """Balanced corpora and the similarity job write what they read first, so the plans are caught on the way."""
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a, **b: plans.append(plan_of(df)) or checkpoint(df, *a, **b))
+    for job, columns in ((embedding_inputs.balance_platforms, {"body", "created_utc"}),
+                         (embedding_inputs.embedding_training_corpus, {"body", "created_utc"}),
+                         (terms.cross_platform_similarity, {"subreddit_name", "score", "body"})):
+        plans.clear()
+        job(spark, sf01)
+        assert set().union(*(comment_columns(p) for p in plans if "comments.parquet" in p)) == {"id", "crawled_at"} | columns
+
+
+def test_weeks_do_not_depend_on_the_time_zone(spark, data_dir):
+    rows = lambda: sorted(map(tuple, reports.weekly_word_trends(spark, f"{data_dir}/sf0.001").collect()))
+    want = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
