@@ -1,10 +1,13 @@
 """Paragraph vectors separate the platforms; word vectors follow co-occurrence."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from socialtext.operators.word_vectors import neighbours, word_vectors
 from socialtext.plans import embeddings
 from socialtext.plans.vectors import clean_tagged_posts
 
@@ -23,10 +26,13 @@ def test_paragraph_vectors_separate_platforms(spark, sf01):
     assert np.mean(hits) >= 0.6
 
 
-def test_word_vectors_follow_cooccurrence(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_word_vectors_follow_cooccurrence(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     out = {r.word: (r["count"], np.array(r.vector))
-           for r in embeddings.embed_posts_word_vectors(spark, sf01).collect()}
-    docs = [list(r.tokens) for r in clean_tagged_posts(spark, sf01).collect()]
+           for r in embeddings.embed_posts_word_vectors(spark, root).collect()}
+    assert all(len(v) == 50 and np.isfinite(v).all() for _, v in out.values())
+    docs = [list(r.tokens) for r in clean_tagged_posts(spark, root).collect()]
     counts = Counter(t for d in docs for t in d)
     assert set(out) == set(counts)
     assert all(out[w][0] == c for w, c in counts.items())
@@ -36,3 +42,22 @@ def test_word_vectors_follow_cooccurrence(spark, sf01):
     cos = {p: _cos(out[p[0]][1], out[p[1]][1]) for p in pairs}
     close = [cos[p] for p in pairs if len(sets[p[0]] & sets[p[1]]) >= 5]
     assert close and np.mean(close) >= np.mean(list(cos.values())) + 0.05
+
+
+def test_word_vectors_are_the_factors_of_the_attraction_table(spark):
+    """Made-up texts about two subjects; a lone word has no neighbours."""
+    pick = random.Random(4)
+    subjects = [[f"{name}{k}" for k in range(8)] for name in "ab"]
+    docs = [(pick.choices(pick.choice(subjects), k=9),) for _ in range(60)] + [(["lone"],), ([],)]
+    df = spark.createDataFrame(docs, "tokens array<string>")
+    pairs = Counter((x, y) for (t,) in docs for k, x in enumerate(t) for y in t[max(0, k - 2):k] + t[k + 1:k + 3])
+    assert {(r.word, r.near): r.n for r in neighbours(df, 2).collect()} == pairs
+    words, total = sorted({t for d, in docs for t in d}), sum(pairs.values())
+    uses = Counter()
+    for (x, _), n in pairs.items():
+        uses[x] += n
+    table = np.array([[max(0, np.log(pairs[x, y] * total / uses[x] / uses[y])) if pairs[x, y] else 0 for y in words] for x in words])
+    got = {r.word: r.vector for r in word_vectors(df, size=17, window=2, rounds=3).collect()}
+    vectors = np.array([got[w] for w in words])
+    values, axes = np.linalg.eigh(table)
+    assert np.allclose(vectors @ vectors.T, axes * np.abs(values) @ axes.T, atol=1e-6) and not any(got["lone"])
