@@ -37,7 +37,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per group of at least two equal texts.
 
     Returns ``digest``, ``keep_id`` (the row that stays: the longest original
-    text, then the smallest id) and ``group_size``. Null texts equal empty
+    text, then the smallest id), ``group_size``, and ``chars`` and ``keep_rows``: the length of
+    the text that stays and how many rows share it and the id. Null texts equal empty
     ones. A null id loses to any other. Rows that repeat an id count as rows.
     Other columns of ``docs`` are not read.
     """
@@ -59,26 +60,32 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         # moves digests instead of texts.
         survivors = (keyed.select("id", "size", "head", *content)
                      .join(same_head, ["size", "head"], "left_semi"))
-    return (survivors.groupBy("digest")
-            .agg(F.count(F.lit(1)).alias("group_size"),
+    return (survivors.groupBy("digest", "id", "chars").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("digest")
+            .agg(F.sum("rows").alias("group_size"),
                  F.min(F.struct((-F.col("chars")).alias("c"), F.col("id").isNull().alias("n"),
-                                F.col("id").alias("id"))).alias("best"))
+                                F.col("id").alias("id"), F.col("chars").alias("chars"), "rows")).alias("best"))
             .where("group_size > 1")
-            .select("digest", F.col("best.id").alias("keep_id"), "group_size"))
+            .select("digest", F.col("best.id").alias("keep_id"), "group_size",
+                    F.col("best.chars").alias("chars"), F.col("best.rows").alias("keep_rows")))
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns kept.
 
-    Rows that repeat both the id and the text of the row that stays are the
-    same document and stay with it.
+    Of rows that share the id and length of the one that stays, one stays too.
     """
-    groups = saved(duplicate_groups(docs, id_col, text_col).select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id")), "copies")
-    return (docs.withColumn("_key", digest(F.col(text_col)))
-            .join(offered(groups), F.col("_key") == F.col("_digest"), "left")
-            .where(F.col("_digest").isNull() | F.col(id_col).eqNullSafe(F.col("_keep_id")))
-            .select(*[docs[c] for c in docs.columns]))
+    groups = saved(duplicate_groups(docs, id_col, text_col), "copies")
+    row = F.struct(*docs.columns).alias("row")
+    chars = F.coalesce(F.length(F.col("row")[text_col]), F.lit(0))
+    stays = F.col("row")[id_col].eqNullSafe(F.col("keep_id")) & (chars == F.col("chars"))
+    rows = (docs.select(row, digest(F.col(text_col)).alias("key"))
+            .join(offered(groups.withColumnRenamed("digest", "key")), "key", "left")
+            .where(F.col("group_size").isNull() | stays))
+    repeated = F.coalesce("keep_rows", F.lit(1)) > 1
+    if groups.where(repeated).head(1):
+        rows = rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(["key"]))
+    return rows.select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

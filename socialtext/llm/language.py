@@ -8,7 +8,6 @@ better a language fits, the longer its matches and the fewer its phrases.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -17,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from socialtext.llm.resident import resident
 from socialtext.llm.tables import read
 from socialtext.session import ensure_importable
 
@@ -158,11 +158,6 @@ class Parser:
         return best, ahead
 
 
-@cache
-def _parser(sample: tuple[tuple[str, str], ...]) -> Parser:
-    return Parser(sample)
-
-
 def predicted(text: Column, sample: dict[str, str]) -> Column:
     """A struct of ``lang`` and ``score`` for each whole text.
 
@@ -173,7 +168,7 @@ def predicted(text: Column, sample: dict[str, str]) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
-        parser, parts, rest = _parser(known), [], iter(texts)
+        parser, parts, rest = resident(Parser, known), [], iter(texts)
         while some := list(islice(rest, 500)):
             lang, score = parser.predict([t if isinstance(t, str) else None for t in some])
             parts.append(pd.DataFrame({"lang": lang, "score": score}))

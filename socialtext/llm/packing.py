@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,23 +32,25 @@ END_OF_DOCUMENT = 1
 
 def pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int, step: int, end: int) -> DataFrame:
     """Each document's pieces, with the piece's number among those of its size in its task."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, seen = encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text) if isinstance(text, str) else [], end).astype("<u4")
+            for row, text in enumerate(batch.column(1)):
+                ids = np.append(encode(text.as_py() or ""), end).astype("<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     piece = ids[start:start + sequence_tokens]
                     size = -(-len(piece) // step)
-                    found.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),
-                                  task, size, seen[size]))
+                    found.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), task, size, seen[size]))
                     seen[size] += 1
-            yield pd.DataFrame(found, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                                               "task", "size", "nth"]).astype({"doc_id": batch["doc_id"].dtype})
+            rows, *columns = np.array(found, np.int64).reshape(-1, 8).T
+            kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), *(pa.array(c.copy()).cast(kind) for c, kind in zip(columns, kinds))],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "size", "nth"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, task int, size int, nth long")
 
 
@@ -60,7 +62,8 @@ def packed(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOK
     one row per piece: ``doc_id``, ``start`` (tokens of the document before
     it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. A document ends with the id ``end``, so a null
-    or empty text is that one token. Repeated rows are packed each.
+    or empty text is that one token. Repeated rows are packed each,
+    and so are rows without an id.
     """
     spark = docs.sparkSession
     ensure_importable(spark)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache
+from functools import cached_property
 
 import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from socialtext.llm.resident import resident
+
 #: How byte-level BPE cuts text before it merges bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fast encoder overflows its stack on white space of about ten times this length.
@@ -41,16 +43,20 @@ class Encoder:
                  if token not in special}
         self._fast = tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks,
                                        special_tokens=special)
-        self._plain = Tokenizer.from_file(path)
+        self._path = path
         self._special = tuple(special)
         self._long = regex.compile(rf"\s{{{LONG_SPACE}}}")
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """The file's own tokenizer, loaded once a text needs it."""
+        return Tokenizer.from_file(self._path)
+
     def __call__(self, text: str) -> np.ndarray:
         if any(s in text for s in self._special) or len(text) >= LONG_SPACE and self._long.search(text):
             return np.array(self._plain.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(self._fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
 
 
-@cache
 def encoder(path: str) -> Encoder:
-    return Encoder(path)
+    return resident(Encoder, path)

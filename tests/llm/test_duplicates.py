@@ -58,7 +58,7 @@ def test_copies_leave_with_all_columns(spark):
     assert left.columns == docs.columns
     assert sorted(map(str, left.collect())) == sorted(map(str, [
         docs.where("doc_id = 3").first(), docs.where("doc_id = 7").first(),
-        *docs.where("doc_id = 5").collect()]))
+        docs.where("doc_id = 5").first()]))
     assert without_copies(docs.limit(0)).count() == 0
 
 

@@ -67,3 +67,9 @@ def test_plan_meets_demand_near_the_bound():
     assert made == demand
     assert sum(t for t, _ in found) <= 1.03 * sum(s * n for s, n in demand.items()) / 31 + 5
     assert plan({}, 31) == []
+
+
+def test_ids_stay_exact_beside_a_null(spark):
+    big = 1_152_921_504_606_846_977
+    docs = spark.createDataFrame([(big, "a b"), (None, "c"), (None, None)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in packed(docs, vocabulary_file()).collect()) == [0, 0, big]
