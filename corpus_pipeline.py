@@ -21,8 +21,9 @@ from socialtext.llm.tokens import vocabulary_file
 
 def _without(docs: DataFrame, leaving: DataFrame) -> DataFrame:
     """``docs`` less those whose id is in the one column of ``leaving``."""
-    leaving = saved(leaving.toDF("_leaving").distinct(), "leaving")
-    return docs.join(offered(leaving), docs.doc_id == F.col("_leaving"), "left_anti")
+    leaving = saved(leaving.toDF("id").distinct(), "leaving")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"))
+    return rows.join(offered(leaving), "id", "left_anti").select("row.*")
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
