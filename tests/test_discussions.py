@@ -11,6 +11,7 @@ from socialtext.operators.identity import with_doc_id
 from socialtext.operators.reply_trees import reply_trees
 from socialtext.operators.similarity_join import _unit_terms, close_documents, cosine_join, indexed_terms
 from socialtext.operators.tfidf import idf
+from socialtext.plans import documents, vectors
 
 
 def made_up_documents(pick, side, n):
@@ -88,3 +89,11 @@ def test_ids_only_depend_on_the_text_and_its_occurrence(spark):
     want = ids(docs.repartition(7))
     assert len(want) == len(set(want.values())) == len(rows) and {n for p, t, n in want if t == "same"} == set(range(1, 501))
     assert ids(docs.coalesce(1)) == want and ids(docs.where("other < 100")).items() <= want.items()
+
+
+def test_every_unkeyed_document_gets_its_own_id(spark, data_dir):
+    root = f"{data_dir}/odd"
+    rows = documents.identify_unkeyed_documents(spark, root).collect()
+    said = Counter((r.platform, r.text) for r in vectors.read_tagged_lines(spark, root).collect())
+    assert {(r.platform, r.text, r.occurrence) for r in rows} == {(*key, k + 1) for key, n in said.items() for k in range(n)}
+    assert len({r.doc_id for r in rows}) == len(rows) == sum(said.values())
