@@ -164,6 +164,11 @@ def comment_upserts(spark, src, out):
     ingest.current_comments_view(spark, f"{out}/log").write.mode("overwrite").parquet(f"{out}/current")
 
 
+def refresh_archive(spark, src, out):
+    from socialtext.plans import refresh
+    refresh.refresh_archive(spark, src, out)
+
+
 JOBS = {
     "similarity": similarity, "keywords": keywords, "word-frequencies": word_frequencies,
     "export-corpus": export_corpus, "filtered-similarity": filtered_similarity,
@@ -173,6 +178,7 @@ JOBS = {
     "cluster-report": cluster_report, "relabel-vectors": relabel_vectors,
     "validate-lines": validate_lines, "ingest-posts": ingest_posts,
     "ingest-threads": ingest_threads, "comment-upserts": comment_upserts,
+    "refresh-archive": refresh_archive,
 }
 
 
