@@ -12,14 +12,19 @@ def word_counts(docs: DataFrame, by: list[str], tokens: str = "tokens") -> DataF
             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def weekly_counts(docs: DataFrame) -> DataFrame:
+    """Counts of words per platform and week (``docs`` has ``platform``, ``day``, ``tokens``)."""
+    week = F.date_trunc("week", "day").cast("date").alias("week")
+    return word_counts(docs.select("platform", week, "tokens"), ["platform", "week"])
+
+
 def weekly_trends(docs: DataFrame) -> DataFrame:
     """Counts and shares of words per platform and week (``docs`` has ``platform``, ``day``, ``tokens``).
 
     ``previous_share`` is the word's share in the week before: 0 if the
     platform used other words then, null if it used none.
     """
-    week = F.date_trunc("week", "day").cast("date").alias("week")
-    counts = word_counts(docs.select("platform", week, "tokens"), ["platform", "week"])
+    counts = weekly_counts(docs)
     totals = counts.groupBy("platform", "week").agg(F.sum("count").alias("total"))
     before = lambda df, name: df.withColumn("week", F.date_add("week", 7)).withColumnRenamed(name, f"previous_{name}")
     return (counts.join(totals, ["platform", "week"])

@@ -169,6 +169,19 @@ def refresh_archive(spark, src, out):
     refresh.refresh_archive(spark, src, out)
 
 
+def thread_similarity(spark, src, out, exclude=()):
+    from socialtext.plans.crawled_threads import archive_crawled_threads, similar_posts
+    from socialtext.sources.sinks import write_grouped_json
+    archive_crawled_threads(spark, src, f"{out}/archive")
+    write_grouped_json(similar_posts(spark, src, f"{out}/archive", exclude), f"{out}/thread_similarity", ["community"])
+
+
+def topic_word_counts(spark, src, out):
+    from socialtext.plans.inputs import load_stop_words
+    from socialtext.streaming.topic_words import stream_topic_words
+    stream_topic_words(spark, src, out, f"{out}/checkpoint", load_stop_words(spark, src), glob="posts*.parquet")
+
+
 JOBS = {
     "similarity": similarity, "keywords": keywords, "word-frequencies": word_frequencies,
     "export-corpus": export_corpus, "filtered-similarity": filtered_similarity,
@@ -178,7 +191,7 @@ JOBS = {
     "cluster-report": cluster_report, "relabel-vectors": relabel_vectors,
     "validate-lines": validate_lines, "ingest-posts": ingest_posts,
     "ingest-threads": ingest_threads, "comment-upserts": comment_upserts,
-    "refresh-archive": refresh_archive,
+    "refresh-archive": refresh_archive, "thread-similarity": thread_similarity, "topic-word-counts": topic_word_counts,
 }
 
 
@@ -189,14 +202,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder the job writes")
     parser.add_argument("--seen", help="raw-table folder whose submissions count as archived")
     parser.add_argument("--exclude", action="append", default=[], metavar="COMMUNITY",
-                        help="community that the similarity job leaves out; may be repeated")
+                        help="community that the similarity jobs leave out; may be repeated")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark: SparkSession = build_session(f"socialtext-{args.job}", master=args.master)
     if args.job == "ingest-threads":
         JOBS[args.job](spark, args.input, args.output, args.seen)
-    elif args.job == "similarity":
-        similarity(spark, args.input, args.output, args.exclude)
+    elif args.job in ("similarity", "thread-similarity"):
+        JOBS[args.job](spark, args.input, args.output, args.exclude)
     else:
         JOBS[args.job](spark, args.input, args.output)
 

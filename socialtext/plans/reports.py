@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialtext.operators import stats, words
 from socialtext.functions.text import tokenize_lower
+from socialtext.functions.time import utc_day
+from socialtext.operators import bursts, stats, words
 from socialtext.operators.corpus import clean_comment_bodies
 from socialtext.operators.versions import latest_versions
 from socialtext.plans.inputs import current_comments, load_stop_words, load_text_inputs
@@ -88,21 +89,26 @@ UNION ALL SELECT col, 'min', min FROM s
 UNION ALL SELECT col, 'max', max FROM s"""
 
 
-def _utc_day(seconds: Column) -> Column:
-    """The UTC date of an epoch time, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
-
-
-def weekly_word_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Each platform's words by week, with their share of all words then and the week before."""
+def _dated_words(spark: SparkSession, root: str) -> DataFrame:
+    """``platform``, ``day`` and ``tokens`` of the topic's posts and the cleaned comments."""
     stop = load_stop_words(spark, root)
     posts = search_topic_posts(spark, root).select(
-        F.lit("Twitter").alias("platform"), _utc_day(F.unix_seconds("created_at")).alias("day"),
+        F.lit("Twitter").alias("platform"), utc_day(F.unix_seconds("created_at")).alias("day"),
         tokenize_lower(F.col("full_text"), stop).alias("tokens"))
     comments = clean_comment_bodies(current_comments(spark, root, "body", "created_utc"),
                                     stop, keep=("created_utc",)).select(
-        F.lit("reddit").alias("platform"), _utc_day(F.col("created_utc")).alias("day"), "tokens")
-    return words.weekly_trends(posts.unionByName(comments))
+        F.lit("reddit").alias("platform"), utc_day(F.col("created_utc")).alias("day"), "tokens")
+    return posts.unionByName(comments)
+
+
+def weekly_word_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each platform's words by week, with their share of all words then and the week before."""
+    return words.weekly_trends(_dated_words(spark, root))
+
+
+def word_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """When each platform takes up a subject: the weeks in which a word bursts, beside the other platform's first."""
+    return bursts.word_bursts(words.weekly_counts(_dated_words(spark, root)))
 
 
 WEEKLY_WORD_TRENDS_SQL = with_ctes(STOP_WORDS_CTE, CURRENT_COMMENTS_CTE, CLEAN_COMMENTS_CTE, SEARCH_CTE.strip(), r"""
