@@ -130,6 +130,19 @@ def cluster_report(spark, src, out):
     labelled.unpersist()
 
 
+def cluster_corpus(spark, src, out):
+    from socialtext.operators.vectors import composition
+    from socialtext.operators.words import word_counts
+    from socialtext.plans.clustering import cluster_embedded_corpus
+    from socialtext.plans.embedding_inputs import embedding_corpus
+    from socialtext.sources.sinks import write_grouped_json, write_report
+    cluster_embedded_corpus(spark, src).write.mode("overwrite").parquet(f"{out}/clustered_documents")
+    labelled = spark.read.parquet(f"{out}/clustered_documents")
+    write_report(composition(labelled, "cluster"), f"{out}/platforms", header=True)
+    texts = embedding_corpus(spark, src, 1.0).select("doc_ref", "tokens").join(labelled.select("doc_ref", "cluster"), "doc_ref")
+    write_grouped_json(word_counts(texts, ["cluster"]), f"{out}/cluster_words", ["cluster"])
+
+
 def relabel_vectors(spark, src, out):
     from socialtext.plans.vectors import relabel_vector_lines
     from socialtext.sources.sinks import write_lines
@@ -191,7 +204,8 @@ JOBS = {
     "cluster-report": cluster_report, "relabel-vectors": relabel_vectors,
     "validate-lines": validate_lines, "ingest-posts": ingest_posts,
     "ingest-threads": ingest_threads, "comment-upserts": comment_upserts,
-    "refresh-archive": refresh_archive, "thread-similarity": thread_similarity, "topic-word-counts": topic_word_counts,
+    "refresh-archive": refresh_archive, "cluster-corpus": cluster_corpus,
+    "thread-similarity": thread_similarity, "topic-word-counts": topic_word_counts,
 }
 
 

@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from socialtext.plans import cli
@@ -65,3 +66,27 @@ def test_jobs_replace_their_output(spark, sf01, job, folder):
         cli.main([job, sf01, out])
         sizes.append(sum(os.path.getsize(f) for f in glob.glob(f"{out}/{folder}/part-*")))
     assert sizes[0] == sizes[1] > 0
+
+
+def test_clustered_corpus_reports_platforms_and_words(spark, data_dir):
+    """Clusters are those of their own mean vectors, and every document's words are counted."""
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="cli-")
+    cli.main(["cluster-corpus", root, out])
+    rows = spark.read.parquet(f"{out}/clustered_documents").collect()
+    vectors, labels = np.array([r.vector for r in rows]), np.array([r.cluster for r in rows])
+    assert set(labels) == {0, 1, 2, 3} and len({r.doc_ref for r in rows}) == len(rows)
+    means = np.array([vectors[labels == c].mean(axis=0) for c in range(4)])
+    nearest = ((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == labels).mean() >= 0.99
+    platforms = spark.read.option("header", True).csv(f"{out}/platforms")
+    assert {int(r.cluster) for r in platforms.select("cluster").collect()} == {0, 1, 2, 3}
+    assert {r.cluster for r in spark.read.json(f"{out}/cluster_words").select("cluster").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_thread_similarity_leaves_out_communities(spark, data_dir):
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="cli-")
+    cli.main(["thread-similarity", root, out])
+    found = {r.community for r in spark.read.json(f"{out}/thread_similarity").select("community").distinct().collect()}
+    cli.main(["thread-similarity", root, out, "--exclude", min(found)])
+    left = {r.community for r in spark.read.json(f"{out}/thread_similarity").select("community").distinct().collect()}
+    assert left == found - {min(found)}
