@@ -27,13 +27,14 @@ from socialtext.session import ensure_importable
 
 # Elements that do not break a line of text.
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s
-samp small span strike strong sub sup time tt u var wbr""".split())
+samp small span strike strong sub sup time tt u var wbr
+math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics""".split())
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose next sibling of the same name ends them.
 ENDED_BY_NEXT = set("dd dt li option p td th tr".split())
 # Elements that hold no text of an article.
-NEVER_TEXT = set("""aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object
+NEVER_TEXT = set("""annotation aside audio button canvas datalist dialog footer form head iframe menu nav noscript object
 script select style svg template textarea title video""".split())
 # Words in class, id and role names that mark menus, notices, adverts and reader comments.
 MARKS = set("""ad ads advert advertisement advertising advertorial adverts alert banner breadcrumb breadcrumbs
@@ -160,7 +161,9 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.left_out and (self.blocks[-1].parts or not data.isspace()):
             self.blocks[-1].parts.append(data)
-            self.blocks[-1].tokens["linked word" if self.within["a"] else "word"] += len(re.findall(r"\w+", data))
+            # A line of signs alone, such as a row of stars, counts as a word.
+            words = len(re.findall(r"\w+", data)) or int(not data.isspace())
+            self.blocks[-1].tokens["linked word" if self.within["a"] else "word"] += words
 
 
 def _blocks(html: str) -> list[tuple[str, str, Counter]]:
