@@ -212,6 +212,38 @@ def cosine_pairs(corpus: CommunityCorpus) -> DataFrame:
             .where((F.col("pn") > 0) & (F.col("cn") > 0)))
 
 
+def paired_communities(corpus: CommunityCorpus, max_broadcast_rows: int = BROADCAST_ROWS) -> CommunityCorpus:
+    """The corpus of every two communities together, under the struct ``(a, b)`` of their names, ``a < b``.
+
+    A comment's ``doc_ref`` becomes a struct of its ``community`` and itself, so
+    that its side of the pair stays known.
+    """
+    a, b = (corpus.communities.select(F.col("community").alias(side), F.col("n_comments").alias(f"n_{side}")) for side in "ab")
+    both = corpus.offered(a).join(corpus.offered(b), F.col("a") < F.col("b"))
+    pairs = materialize(both.select(F.struct("a", "b").alias("pair"), (F.col("n_a") + F.col("n_b")).alias("n_comments")))
+    sides = pairs.select("pair", F.explode(F.array("pair.a", "pair.b")).alias("community"))
+    comment_tf = materialize(corpus.comment_tf.join(sides, "community").select(
+        F.col("pair").alias("community"), F.struct("community", "doc_ref").alias("doc_ref"), "term", "tf"))
+    communities = pairs.withColumnRenamed("pair", "community")
+    small = all(t.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows for t in (comment_tf, communities))
+    return CommunityCorpus(corpus.post_tf, corpus.n_posts, comment_tf, communities, small)
+
+
+def closer_communities(pairs: DataFrame) -> DataFrame:
+    """Which of two communities each post is closer to, from the cosines of a paired corpus.
+
+    A post is as similar to a community as to the nearest of its comments; the
+    sides are compared after rounding to 9 decimals, and ``closer`` is null if they are equal.
+    """
+    best = pairs.groupBy("community", "post_id").agg(*[
+        F.coalesce(F.max(F.when(F.col("comment_id.community") == F.col(f"community.{side}"), F.col("similarity"))), F.lit(0.0))
+        .alias(f"similarity_{side}") for side in "ab"])
+    lead = F.round("similarity_a", 9) - F.round("similarity_b", 9)
+    return best.select(F.col("community.a").alias("community_a"), F.col("community.b").alias("community_b"), "post_id",
+                       "similarity_a", "similarity_b",
+                       F.when(lead > 0, F.col("community.a")).when(lead < 0, F.col("community.b")).alias("closer"))
+
+
 def _merge_zeros(n: Column) -> list[Column]:
     """Statistics over ``n`` partners from those of the ``k`` positive ones.
 

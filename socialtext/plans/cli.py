@@ -195,6 +195,20 @@ def topic_word_counts(spark, src, out):
     stream_topic_words(spark, src, out, f"{out}/checkpoint", load_stop_words(spark, src), glob="posts*.parquet")
 
 
+def tell_platforms_apart(spark, src, out):
+    from socialtext.operators.platform_words import roc_curve, telling_words
+    from socialtext.plans.classification import dealt_corpus, scored_corpus
+    from socialtext.sources.sinks import write_report
+    docs = dealt_corpus(spark, src)
+    scored_corpus(docs).select("doc_ref", "platform", "fold", "is_post", "log_odds", "post_probability") \
+        .write.mode("overwrite").parquet(f"{out}/predictions")
+    curve = roc_curve(spark.read.parquet(f"{out}/predictions")).persist()
+    write_report(curve, f"{out}/roc_curve", header=True)
+    write_report(curve.agg(F.max("area").alias("area")), f"{out}/area_under_curve", header=True)
+    curve.unpersist()
+    write_report(telling_words(docs), f"{out}/telling_words", header=True)
+
+
 JOBS = {
     "similarity": similarity, "keywords": keywords, "word-frequencies": word_frequencies,
     "export-corpus": export_corpus, "filtered-similarity": filtered_similarity,
@@ -206,6 +220,7 @@ JOBS = {
     "ingest-threads": ingest_threads, "comment-upserts": comment_upserts,
     "refresh-archive": refresh_archive, "cluster-corpus": cluster_corpus,
     "thread-similarity": thread_similarity, "topic-word-counts": topic_word_counts,
+    "tell-platforms-apart": tell_platforms_apart,
 }
 
 

@@ -38,6 +38,48 @@ CROSS_PLATFORM_SIMILARITY_SQL = with_ctes(*_WEIGHT_CTES, SIMILARITY_CTE, select=
 SELECT community, post_id, comment_id, similarity FROM similarity""")
 
 
+def similarity_by_community_pair(spark: SparkSession, root: str) -> DataFrame:
+    """For every two communities, which one's top comments each post is closer
+    to; both are measured in one corpus, so their similarities compare."""
+    pairs = tfidf.paired_communities(load_text_inputs(spark, root).corpus())
+    return tfidf.closer_communities(tfidf.cosine_pairs(pairs))
+
+
+# The weights of the text jobs, over the corpora of two communities each.
+_PAIR_CTES = (STOP_WORDS_CTE, CURRENT_COMMENTS_CTE, CLEAN_COMMENTS_CTE, PARSED_POSTS_CTE, """
+communities AS (SELECT DISTINCT subreddit_name AS name FROM current_comments WHERE subreddit_name IS NOT NULL),
+pairs AS (SELECT a.name AS a, b.name AS b FROM communities a JOIN communities b ON a.name < b.name),
+top_comments AS (
+  SELECT subreddit_name AS community, id AS comment_id FROM current_comments
+  QUALIFY row_number() OVER (PARTITION BY subreddit_name ORDER BY score DESC, id) <= 25
+),
+kept AS (SELECT community, comment_id, tokens FROM clean_comments JOIN top_comments USING (community, comment_id)),
+corpus AS (
+  SELECT a, b, post_id AS ref, NULL AS side, tokens FROM post_docs CROSS JOIN pairs
+  UNION ALL SELECT a, b, comment_id, community, tokens FROM kept JOIN pairs ON community IN (a, b)
+),
+size AS (SELECT a, b, count(*) AS n FROM corpus GROUP BY ALL),
+tf AS (SELECT a, b, ref, side, term, count(*) AS tf FROM (SELECT * EXCLUDE tokens, unnest(tokens) AS term FROM corpus) GROUP BY ALL),
+df AS (SELECT a, b, term, count(*) AS df FROM tf GROUP BY ALL),
+w AS (SELECT a, b, ref, side, term, tf * ln((n + 1) / (df + 1)) AS w FROM tf JOIN df USING (a, b, term) JOIN size USING (a, b)),
+norm AS (SELECT a, b, ref, sqrt(sum(w * w)) AS norm FROM w GROUP BY ALL),
+dots AS (
+  SELECT p.a, p.b, p.ref AS post_id, c.ref AS comment_id, c.side, sum(p.w * c.w) AS dot
+  FROM w p JOIN w c USING (a, b, term) WHERE p.side IS NULL AND c.side IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT d.a, d.b, post_id, coalesce(max(least(dot / (p.norm * c.norm), 1.0)) FILTER (side = d.a), 0) AS sim_a,
+         coalesce(max(least(dot / (p.norm * c.norm), 1.0)) FILTER (side = d.b), 0) AS sim_b
+  FROM dots d JOIN norm p ON (p.a, p.b, p.ref) = (d.a, d.b, post_id) JOIN norm c ON (c.a, c.b, c.ref) = (d.a, d.b, comment_id)
+  WHERE dot > 0 GROUP BY ALL
+)""")
+
+SIMILARITY_BY_COMMUNITY_PAIR_SQL = with_ctes(*_PAIR_CTES, select="""
+SELECT a AS community_a, b AS community_b, post_id, sim_a AS similarity_a, sim_b AS similarity_b,
+       CASE WHEN round(sim_a, 9) > round(sim_b, 9) THEN a WHEN round(sim_a, 9) < round(sim_b, 9) THEN b END AS closer
+FROM best""")
+
+
 def score_filtered_similarity(spark: SparkSession, root: str) -> DataFrame:
     """The similarity job on well-received comments: only those scoring above
     10 compete for a community's places."""

@@ -90,3 +90,14 @@ def test_thread_similarity_leaves_out_communities(spark, data_dir):
     cli.main(["thread-similarity", root, out, "--exclude", min(found)])
     left = {r.community for r in spark.read.json(f"{out}/thread_similarity").select("community").distinct().collect()}
     assert left == found - {min(found)}
+
+
+def test_how_well_words_tell_platforms_apart(spark, sf01):
+    out = tempfile.mkdtemp(prefix="cli-")
+    cli.main(["tell-platforms-apart", sf01, out])
+    read = lambda name: spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/{name}")
+    scored = spark.read.parquet(f"{out}/predictions").toPandas()
+    ranks, posts = scored.log_odds.rank(), scored.is_post.sum()
+    area = (ranks[scored.is_post].sum() - posts * (posts + 1) / 2) / posts / (len(scored) - posts)
+    assert abs(read("area_under_curve").first().area - area) < 0.01 and area > 0.6
+    assert read("roc_curve").count() > 10 and read("telling_words").groupBy("is_post").count().count() == 2
