@@ -192,7 +192,7 @@ def thread_similarity(spark, src, out, exclude=()):
 def topic_word_counts(spark, src, out):
     from socialtext.plans.inputs import load_stop_words
     from socialtext.streaming.topic_words import stream_topic_words
-    stream_topic_words(spark, src, out, f"{out}/checkpoint", load_stop_words(spark, src), glob="posts*.parquet")
+    stream_topic_words(spark, f"{src}/posts*.parquet", out, f"{out}/checkpoint", load_stop_words(spark, src))
 
 
 def tell_platforms_apart(spark, src, out):
