@@ -41,8 +41,7 @@ SELECT community, post_id, comment_id, similarity FROM similarity""")
 def similarity_by_community_pair(spark: SparkSession, root: str) -> DataFrame:
     """For every two communities, which one's top comments each post is closer
     to; both are measured in one corpus, so their similarities compare."""
-    pairs = tfidf.paired_communities(load_text_inputs(spark, root).corpus())
-    return tfidf.closer_communities(tfidf.cosine_pairs(pairs))
+    return tfidf.closer_communities(tfidf.paired_communities(load_text_inputs(spark, root).corpus()))
 
 
 # The weights of the text jobs, over the corpora of two communities each.

@@ -131,3 +131,15 @@ def test_keyword_sums_match_top_terms_of_all_weights(spark):
     rows = lambda df: {(r.community, r.platform, r.term): round(r.weight, 9) for r in df.collect()}
     want = rows(kw.keyword_weights(kw.top_terms(tfidf.community_weights(corpus))))
     assert rows(kw.keyword_sums(corpus)) == want and len(want) > 30
+
+
+def test_similar_pairs_are_not_shuffled(spark):
+    # Made-up documents; only blocks of them may be moved, not the pairs that share a word.
+    posts = spark.createDataFrame([("p1", "Twitter", ["fog", "lantern"]), ("p2", "Twitter", ["sequel"])],
+                                  "doc_ref string, platform string, tokens array<string>")
+    comments = spark.createDataFrame([("g", "c1", ["fog", "plot"]), ("h", "c2", ["sequel", "fog"])],
+                                     "community string, doc_ref string, tokens array<string>")
+    corpus = tfidf.CommunityCorpus.build(posts, comments, comments.select("community"))
+    pairs = tfidf.cosine_pairs(corpus)
+    assert {(r.community, r.post_id, r.comment_id) for r in pairs.collect()} == {("g", "p1", "c1"), ("h", "p1", "c2"), ("h", "p2", "c2")}
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
