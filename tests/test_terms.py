@@ -143,3 +143,17 @@ def test_similar_pairs_are_not_shuffled(spark):
     pairs = tfidf.cosine_pairs(corpus)
     assert {(r.community, r.post_id, r.comment_id) for r in pairs.collect()} == {("g", "p1", "c1"), ("h", "p1", "c2"), ("h", "p2", "c2")}
     assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_closer_community_is_found_without_shuffling_pairs(spark):
+    # Made-up documents: the first post says what g's comment says, and shares one word with h's.
+    posts = spark.createDataFrame([("p1", "Twitter", ["fog", "lantern"]), ("p2", "Twitter", ["sequel"])],
+                                  "doc_ref string, platform string, tokens array<string>")
+    comments = spark.createDataFrame([("g", "c1", ["fog", "lantern"]), ("h", "c2", ["fog", "plot"])],
+                                     "community string, doc_ref string, tokens array<string>")
+    corpus = tfidf.CommunityCorpus.build(posts, comments, comments.select("community"))
+    closer = tfidf.closer_communities(tfidf.paired_communities(corpus))
+    (row,) = closer.collect()
+    assert (row.community_a, row.community_b, row.post_id, row.closer) == ("g", "h", "p1", "g")
+    assert math.isclose(row.similarity_a, 1) and 0 < row.similarity_b < 1
+    assert "Exchange" not in closer._jdf.queryExecution().executedPlan().toString()
