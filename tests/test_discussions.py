@@ -51,6 +51,16 @@ def test_groups_are_kept_apart_and_few_terms_are_indexed(spark):
     assert indexed_terms(_unit_terms(docs, ["side"], "ref"), 0.9).count() < docs.count() / 3
 
 
+def test_close_documents_are_found_without_shuffling_pairs(spark):
+    # Made-up documents with more copies than are compared as one.
+    left = spark.createDataFrame([(k, ["fog", "lantern"]) for k in range(7)] + [(7, ["sequel"])], "doc_ref int, tokens array<string>")
+    right = spark.createDataFrame([(f"c{k}", ["lantern", "fog"]) for k in range(5)] + [("d", ["plot"])], "doc_ref string, tokens array<string>")
+    close = close_documents(left, right, idf, 0.5, copies=2)
+    assert sorted((r.left_ref, r.right_ref) for r in close.collect()) == [(a, f"c{b}") for a in range(7) for b in range(5)]
+    after_pairs, product, _ = close._jdf.queryExecution().executedPlan().toString().partition("CartesianProduct")
+    assert product and "Exchange" not in after_pairs
+
+
 def expected_trees(parents):
     """By walking up from each comment."""
     depth, below = {}, Counter()
