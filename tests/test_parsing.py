@@ -2,6 +2,7 @@
 
 import ast
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -124,3 +125,13 @@ def test_one_carriage_return_is_removed(spark):
 def test_vector_components_are_finite(spark):
     lines = spark.createDataFrame([("f", 1, "reddit,1e400,-1e999,2.5,NaN,1e-400")], "file_name string, line_no long, value string")
     assert list(read_vector_lines(lines).first().vector) == [None, None, 2.5, None, 0.0]
+
+
+def test_normalized_text_keeps_letters_and_sentence_marks(spark):
+    # Made-up text from all ASCII characters, half of it with others in between.
+    pick = random.Random(5)
+    plain = [chr(k) for k in range(128)] + list("  aZ.'?!") * 4
+    texts = ["".join(pick.choices(plain + ["é", "\u00a0", "🎬"] * (k % 2), k=pick.randrange(12))) for k in range(2000)]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    for row in df.select("text", normalize_text("text").alias("got")).collect():
+        assert row.got == (None if row.text is None else re.sub("[^A-Za-z.'?!]+", " ", row.text).strip(" "))
