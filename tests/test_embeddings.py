@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from socialtext.operators import paragraph_vectors as pv
 from socialtext.operators.word_vectors import neighbours, word_vectors
 from socialtext.plans import embeddings
 from socialtext.plans.vectors import clean_tagged_posts
@@ -61,3 +62,26 @@ def test_word_vectors_are_the_factors_of_the_attraction_table(spark):
     vectors = np.array([got[w] for w in words])
     values, axes = np.linalg.eigh(table)
     assert np.allclose(vectors @ vectors.T, axes * np.abs(values) @ axes.T, atol=1e-6) and not any(got["lone"])
+
+
+def test_word_steps_are_summed_per_word():
+    """A word that is drawn several times moves by the sum of its steps."""
+    pick = np.random.default_rng(3)
+    w, d = pick.random((6, 4)) - 0.5, pick.random(4)
+    ids, table = np.array([1, 1, 4]), np.arange(6)
+    ctx = np.concatenate([ids, table[np.random.default_rng(5).integers(0, 6, 3 * 15)]])
+    steps = 0.1 * ((np.arange(len(ctx)) < 3) - 1 / (1 + np.exp(-w[ctx] @ d)))
+    want_w, want_d = w.copy(), d + steps @ w[ctx]
+    np.add.at(want_w, ctx, steps[:, None] * d)
+    pv._doc_steps(d, w, ids, table, np.random.default_rng(5), 0.1, 15, True)
+    assert np.allclose(w, want_w) and np.allclose(d, want_d)
+
+
+def test_inference_reads_each_text_once(spark, monkeypatch):
+    """Documents don't depend on each other then, so one job takes them through all rounds."""
+    docs = spark.createDataFrame([("a", ["x", "y"]), ("b", ["y", "z"]), ("c", [])], "doc_ref string, tokens array<string>")
+    model, trained = pv.fit(docs)
+    jobs, run = [], pv._run
+    monkeypatch.setattr(pv, "_run", lambda *args, **more: jobs.append(args) or run(*args, **more))
+    found = {r.doc_ref: r.vector for r in pv.infer(docs, model, start=trained).collect()}
+    assert len(jobs) == 1 and set(found) == {"a", "b", "c"} and all(len(v) == 50 for v in found.values())
