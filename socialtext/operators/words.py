@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialtext.operators.sizing import materialize
+
 
 def word_counts(docs: DataFrame, by: list[str], tokens: str = "tokens") -> DataFrame:
     """Occurrences of each word per group; repeats in a document all count."""
@@ -67,8 +69,10 @@ def vocabulary_overlap(counts: DataFrame, comment_platform: str = "reddit") -> D
     ``counts`` is the word-frequency table (community words on the comment
     platform, post words with a null community). Post words are joined by
     word, so no community is paired with every post word; the post
-    vocabulary size is one aggregate row.
+    vocabulary size is one aggregate row. The counts are written once, as
+    three parts of the result read them.
     """
+    counts = materialize(counts)
     post_words = counts.filter(F.col("community").isNull()).select("word").distinct()
     n_post = post_words.agg(F.count(F.lit(1)).alias("n_post_words"))
     comm = counts.filter((F.col("platform") == comment_platform) & F.col("community").isNotNull()) \

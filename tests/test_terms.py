@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from socialtext.operators import keywords as kw
 from socialtext.operators import tfidf
 from socialtext.plans.terms import hashed_counts
+from socialtext.operators.words import vocabulary_overlap
 
 
 def murmur3_bucket(term: str, buckets: int = 1 << 18, seed: int = 42) -> int:
@@ -157,3 +158,17 @@ def test_closer_community_is_found_without_shuffling_pairs(spark):
     assert (row.community_a, row.community_b, row.post_id, row.closer) == ("g", "h", "p1", "g")
     assert math.isclose(row.similarity_a, 1) and 0 < row.similarity_b < 1
     assert "Exchange" not in closer._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vocabulary_overlap_counts_words_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("c", "reddit", "a", 2), ("c", "reddit", "b", 1), (None, "Twitter", "a", 5)]
+    schema = "community string, platform string, word string, count long"
+    found = vocabulary_overlap(spark.createDataFrame(rows, schema).mapInPandas(seen, schema)).collect()
+    assert [(r.n_comment_words, r.n_post_words, r.n_shared_words) for r in found] == [(2, 1, 1)] and read.value == 3
