@@ -71,6 +71,7 @@ class Block:
     inside: set[str] = field(default_factory=set)
     parts: list[str] = field(default_factory=list)
     tokens: Counter = field(default_factory=Counter)
+    last_kind: str = ""
 
     @property
     def text(self) -> str:
@@ -161,14 +162,19 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.left_out and (self.blocks[-1].parts or not data.isspace()):
             self.blocks[-1].parts.append(data)
-            # A line of signs alone, such as a row of stars, counts as a word.
-            words = len(re.findall(r"\w+", data)) or int(not data.isspace())
-            self.blocks[-1].tokens["linked word" if self.within["a"] else "word"] += words
+            kind = "linked word" if self.within["a"] else "word"
+            self.blocks[-1].tokens[kind] += len(re.findall(r"\w+", data))
+            if not data.isspace():
+                self.blocks[-1].last_kind = kind
 
 
 def _blocks(html: str) -> list[tuple[str, str, Counter]]:
     """(place, text, tokens) of each block; the place tells whether the page marks its article and the block is in it."""
     page = Blocks(html)
+    for b in page.blocks:
+        # A line of signs alone, such as a row of stars, counts as a word; signs between links do not.
+        if b.last_kind and not b.tokens["word"] + b.tokens["linked word"]:
+            b.tokens[b.last_kind] += 1
     marked = next((t for t in ("article", "main") if t in page.found), None)
     return [("page" if not marked else "article" if marked in b.inside else "outside", b.text, b.tokens)
             for b in page.blocks]
