@@ -13,7 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +62,9 @@ class _Left(dict):
         return found
 
 
-def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names)
+def _each(names: list[str], times: list[int]) -> pa.Array:
+    """Every name as many times as given, one after another."""
+    return pa.array(names, pa.string()).take(pa.array(np.repeat(np.arange(len(names)), times)))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str | None]]:
@@ -81,8 +81,14 @@ def _beginnings_left(docs: DataFrame, left: bytes | None, before: int, width: in
         held: dict[str, tuple[_Left, Counter]] = {}
 
         def rows() -> pa.RecordBatch:
-            found = [(lang, one, before.slot(one), n) for lang, (before, counts) in held.items() for one, n in counts.items()]
-            return _batch(found, [pa.string(), pa.binary(), pa.int64(), pa.int64()], ["lang", "beginning", "slot", "documents"])
+            found, slots, documents = [], [], []
+            for passes, counts in held.values():
+                found += counts
+                slots += map(passes.slot, counts)
+                documents += counts.values()
+            return pa.RecordBatch.from_arrays(
+                [_each(list(held), [len(counts) for _, counts in held.values()]), pa.array(found, pa.binary()),
+                 pa.array(slots, pa.int64()), pa.array(documents, pa.int64())], ["lang", "beginning", "slot", "documents"])
 
         for lang, _, text in _rows(batches):
             if lang not in held:
@@ -119,30 +125,37 @@ def kept_terms(docs: DataFrame, least: int = 3, levels: tuple[int, ...] = LEVELS
     known = docs.sparkSession.sparkContext.broadcast(left)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes: dict[str, _Left] = {}
-        held: dict[tuple[str, str], dict[bytes, list[int]]] = {}
+        # Uses and documents of each term; both list the terms in the same order.
+        held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
         size = 0
 
         def rows() -> pa.RecordBatch:
-            found = [(*group, term, *counts) for group, own in held.items() for term, counts in own.items()]
-            return _batch(found, [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()],
-                          ["lang", "source", "term", "n", "documents"])
+            groups, times, found, n, documents = sorted(held), [], [], [], []
+            for lang, same in groupby(groups, lambda group: group[0]):
+                passes = _Left(lang, known.value)
+                for group in same:
+                    uses, holders = held.pop(group)
+                    left_of = [passes[term[:before]] for term in uses]
+                    times.append(sum(left_of))
+                    found += compress(uses, left_of)
+                    n += compress(uses.values(), left_of)
+                    documents += compress(holders.values(), left_of)
+            return pa.RecordBatch.from_arrays(
+                [_each([lang for lang, _ in groups], times), _each([source for _, source in groups], times),
+                 pa.array(found, pa.binary()), pa.array(n, pa.int64()), pa.array(documents, pa.int64())],
+                ["lang", "source", "term", "n", "documents"])
 
         for lang, source, text in _rows(batches):
-            left_of = passes.setdefault(lang, _Left(lang, known.value))
-            own = held.setdefault((lang, source), {})
-            size -= len(own) + len(left_of)
-            for term, n in Counter(terms(text)).items():
-                if counts := own.get(term):
-                    counts[0] += n
-                    counts[1] += 1
-                elif left_of[term[:before]]:
-                    own[term] = [n, 1]
-            size += len(own) + len(left_of)
+            if (lang, source) not in held:
+                held[lang, source] = Counter(), Counter()
+            uses, holders = held[lang, source]
+            size -= len(uses)
+            found = terms(text)
+            uses.update(found)
+            holders.update(dict.fromkeys(found).keys())
+            size += len(uses)
             if size > HELD_COUNTS:
                 yield rows()
-                held.clear()
-                passes.clear()
                 size = 0
         yield rows()
 
